@@ -1,0 +1,20 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped to every task instead of shuffled.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def sized_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    Above the bound the lookup is returned unmarked and Spark plans a shuffle
+    join (adaptive execution may still broadcast it from runtime statistics).
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
