@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import percentage
+from ledgerflow.operators.fact_sql import MODEL_CTES_SQL
 
 DEFAULT_THRESHOLDS = {"large_transactions": 50, "failure_rate": 25, "duplicates": 0}
 
@@ -98,3 +99,40 @@ def duplicate_samples(fact: DataFrame, k: int = 5) -> DataFrame:
     return (fact.filter(F.col("is_duplicate"))
             .select("txn_id", "customer_id", "amount_usd", "txn_date")
             .orderBy("txn_id").limit(k))
+
+
+# Reference SQL (DuckDB) for the checks in tests/, over the landed views.
+CHECK_LARGE_TRANSACTIONS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT count(*) FILTER (WHERE is_large_txn) AS total_large,
+  count(*) FILTER (WHERE is_large_txn) > 50 AS alert FROM fact
+"""
+
+_FAILURE_RATE_SQL = """CAST(printf('%.2f', 100.0 * count(*) FILTER (WHERE status = 'failed')
+  / nullif(count(*), 0)) AS DECIMAL(5,2))"""
+_PENDING_RATE_SQL = """CAST(printf('%.2f', 100.0 * count(*) FILTER (WHERE status = 'pending')
+  / nullif(count(*), 0)) AS DECIMAL(5,2))"""
+
+CHECK_FAILURE_RATE_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'failed') AS failed,
+  count(*) FILTER (WHERE status = 'pending') AS pending,
+  {_FAILURE_RATE_SQL} AS failure_rate, {_PENDING_RATE_SQL} AS pending_rate,
+  coalesce({_FAILURE_RATE_SQL} > 25, false) AS alert
+FROM fact
+"""
+
+CHECK_DUPLICATES_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT count(*) FILTER (WHERE is_duplicate) AS dupe_count,
+  count(*) FILTER (WHERE is_duplicate) > 0 AS alert FROM fact
+"""
+
+TOP_LARGE_TRANSACTIONS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY amount_usd DESC, txn_id) AS INTEGER) AS rank,
+  txn_id, customer_id, amount_usd, category_code, txn_date
+FROM fact WHERE is_large_txn AND status = 'success'
+ORDER BY amount_usd DESC, txn_id LIMIT 10
+"""
+
+DUPLICATE_SAMPLES_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT txn_id, customer_id, amount_usd, txn_date FROM fact WHERE is_duplicate
+ORDER BY txn_id LIMIT 5
+"""

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ids import assign_dense_ids
+from ledgerflow.operators.fact_sql import MODEL_CTES_SQL
 from ledgerflow.schemas import CATEGORY_SEED, CUSTOMER_FIELDS, CUSTOMER_LIMITS, MONEY, MONEY_SUM
 
 
-def _max_id(df: DataFrame, col: str) -> int:
-    """The largest stored id (0 for an empty table): one scalar aggregate."""
-    return int(df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
+def _max_id(df: DataFrame, col: str) -> Column:
+    """The largest stored id (0 for an empty table), as a scalar subquery."""
+    return df.agg(F.coalesce(F.max(col), F.lit(0))).scalar()
 
 
 def _ts(run_ts: dt.datetime) -> Column:
@@ -106,9 +107,10 @@ def seed_categories(spark: SparkSession, stored: DataFrame) -> DataFrame:
     base = stored.select("category_id", "category_code", "category_name", "category_group")
     missing = seed.join(base.select("category_code"), "category_code", "left_anti")
     top = _max_id(base, "category_id")
-    added = assign_dense_ids(missing, F.lit(0), ["_pos"], "_rank")
-    added = added.select(
-        (F.lit(top) + F.col("_rank")).cast("bigint").alias("category_id"),
+    # At most the seed's 13 rows, so one window over them is bounded.
+    rank = F.row_number().over(Window.orderBy("_pos"))
+    added = missing.select(
+        (top + rank).cast("bigint").alias("category_id"),
         "category_code", "category_name", "category_group",
     )
     return base.unionByName(added)
@@ -144,8 +146,9 @@ def upsert_mart(stored: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> Dat
     top = _max_id(stored, "id")
     fresh = assign_dense_ids(merged.filter(F.col("id").isNull()).drop("id"),
                              F.coalesce(F.unix_date("spend_date"), F.lit(-(1 << 30))),
-                             [F.col("category_code").asc_nulls_first()], "_rank")
-    fresh = fresh.withColumn("id", (F.lit(top) + F.col("_rank")).cast("bigint")).drop("_rank")
+                             [F.col("category_code").asc_nulls_first()], "_rank",
+                             few_buckets=True)
+    fresh = fresh.withColumn("id", (top + F.col("_rank")).cast("bigint")).drop("_rank")
     cols = ["id", *MART_KEY, "category_name", *MART_MEASURES, "updated_at"]
     out = kept.select(*cols).unionByName(fresh.select(*cols))
     return out.select(
@@ -154,3 +157,51 @@ def upsert_mart(stored: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> Dat
         F.col("avg_txn_amount").cast(MONEY), F.col("max_txn_amount").cast(MONEY),
         F.col("updated_at").cast("timestamp_ntz"),
     )
+
+
+# Reference SQL (DuckDB) for the checks in tests/, over the landed views.
+SEED_CATEGORIES_SQL = f"WITH {MODEL_CTES_SQL} SELECT * FROM categories"
+
+LOAD_CUSTOMERS_SQL = f"WITH {MODEL_CTES_SQL} SELECT * FROM customers"
+
+CUSTOMER_CHANGE_LOG_SQL = f"""WITH {MODEL_CTES_SQL},
+cmp AS (
+  SELECT l.customer_id, l.batch_records, s.customer_id IS NULL AS is_new,
+    list_filter([
+      CASE WHEN l.full_name IS DISTINCT FROM s.full_name THEN 'full_name' END,
+      CASE WHEN l.email IS DISTINCT FROM s.email THEN 'email' END,
+      CASE WHEN l.phone IS DISTINCT FROM s.phone THEN 'phone' END,
+      CASE WHEN l.city IS DISTINCT FROM s.city THEN 'city' END,
+      CASE WHEN l.country IS DISTINCT FROM s.country THEN 'country' END,
+      CASE WHEN l.account_type IS DISTINCT FROM s.account_type THEN 'account_type' END],
+      lambda x: x IS NOT NULL) AS diffs
+  FROM latest l LEFT JOIN customer_dim s ON l.customer_id = s.customer_id)
+SELECT customer_id,
+  CASE WHEN is_new THEN 'new' WHEN len(diffs) > 0 THEN 'changed' ELSE 'unchanged' END
+    AS change_type,
+  CASE WHEN is_new THEN CAST([] AS VARCHAR[]) ELSE diffs END AS changed_columns,
+  batch_records
+FROM cmp
+"""
+
+UPSERT_MART_SQL = f"""WITH {MODEL_CTES_SQL},
+j AS (
+  SELECT s.id AS sid, s.category_name AS sname, s.updated_at AS supd, d.*,
+    s.spend_date AS s_date, s.category_code AS s_code,
+    s.total_txns AS s_txns, s.total_amount_usd AS s_usd, s.avg_txn_amount AS s_avg,
+    s.max_txn_amount AS s_max, d.spend_date IS NOT NULL AS in_batch
+  FROM spend_history s FULL OUTER JOIN daily d
+    ON s.spend_date IS NOT DISTINCT FROM d.spend_date
+    AND s.category_code IS NOT DISTINCT FROM d.category_code)
+SELECT coalesce(sid, (SELECT coalesce(max(id), 0) FROM spend_history)
+         + row_number() OVER (PARTITION BY sid IS NULL ORDER BY spend_date, category_code NULLS FIRST))
+         AS id,
+  coalesce(s_date, spend_date) AS spend_date, coalesce(s_code, category_code) AS category_code,
+  CASE WHEN sid IS NOT NULL THEN sname ELSE category_name END AS category_name,
+  CASE WHEN in_batch THEN total_txns ELSE s_txns END AS total_txns,
+  CASE WHEN in_batch THEN total_amount_usd ELSE s_usd END AS total_amount_usd,
+  CASE WHEN in_batch THEN avg_txn_amount ELSE s_avg END AS avg_txn_amount,
+  CASE WHEN in_batch THEN max_txn_amount ELSE s_max END AS max_txn_amount,
+  CASE WHEN in_batch THEN updated_at ELSE supd END AS updated_at
+FROM j
+"""

@@ -148,76 +148,8 @@ def repeated_txn_conflicts(feed: DataFrame) -> DataFrame:
                           differing.alias("differing_columns"), "first_line", "last_line")
 
 
-# Reference SQL (DuckDB) for the checks in tests/, over views named like the
-# landed tables.  It states each result independently of the Spark plan: the
-# fact is rebuilt with joins on the first and last valid lines.
-RUN_TS_SQL = "TIMESTAMP '2025-01-01 06:00:00'"
-
-RATES_SQL = """
-SELECT currency, arg_max(CAST(rate_to_usd AS DOUBLE), line_no) AS rate_to_usd
-FROM fx_feed GROUP BY currency
-"""
-
-LANDED_ROWS_SQL = r"""
-SELECT line_no,
-  coalesce(txn_id, '') AS txn_id, coalesce(account_id, '') AS account_id,
-  coalesce(customer_id, '') AS customer_id, coalesce(txn_date, '') AS txn_date,
-  coalesce(amount, '') AS amount, coalesce(currency, '') AS currency,
-  coalesce(txn_type, '') AS txn_type, coalesce(merchant_name, '') AS merchant_name,
-  coalesce(merchant_category, '') AS merchant_category, coalesce(status, '') AS status,
-  coalesce(channel, '') AS channel
-FROM txn_feed
-"""
-
-PARSED_ROWS_SQL = r"""
-SELECT f.*,
-  CASE WHEN regexp_full_match(amount, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-        AND isfinite(TRY_CAST(trim(amount) AS DOUBLE))
-       THEN TRY_CAST(trim(amount) AS DOUBLE) END AS amount_value,
-  CASE WHEN regexp_full_match(txn_date, '\d{4}-\d{1,2}-\d{1,2}') AND substr(txn_date, 1, 4) <> '0000'
-       THEN CAST(try_strptime(txn_date, '%Y-%m-%d') AS DATE) END AS parsed_date
-FROM landed f
-"""
-
-ENRICHED_ROWS_SQL = r"""
-SELECT p.*, coalesce(r.rate_to_usd, 1.0) AS rate,
-  (p.amount_value IS NOT NULL AND p.parsed_date IS NOT NULL) AS valid,
-  CASE WHEN p.amount_value IS NOT NULL AND p.parsed_date IS NOT NULL
-       THEN CAST(printf('%.2f', p.amount_value * coalesce(r.rate_to_usd, 1.0)) AS DECIMAL(15,2))
-  END AS amount_usd
-FROM parsed p LEFT JOIN rates r ON p.currency = r.currency
-"""
-
-MERGED_SQL = """
-SELECT m.txn_id, m.first_line, m.first_valid_line, m.last_valid_line,
-  l.amount_usd, l.amount_usd > 1000 AS is_large_txn,
-  m.last_valid_line > m.first_line AS is_duplicate
-FROM (SELECT txn_id, min(line_no) AS first_line,
-        min(line_no) FILTER (WHERE valid) AS first_valid_line,
-        max(line_no) FILTER (WHERE valid) AS last_valid_line
-      FROM enriched GROUP BY txn_id) m
-JOIN enriched l ON l.line_no = m.last_valid_line
-"""
-
-FACT_TRANSACTIONS_SQL = f"""
-SELECT f.txn_id, f.account_id, f.customer_id, f.parsed_date AS txn_date,
-  CAST(year(f.parsed_date) AS INTEGER) AS txn_year, CAST(month(f.parsed_date) AS INTEGER) AS txn_month,
-  CAST(day(f.parsed_date) AS INTEGER) AS txn_day, dayname(f.parsed_date) AS txn_weekday,
-  CAST(CAST(f.amount_value AS VARCHAR) AS DECIMAL(15,2)) AS amount_original,
-  f.currency, m.amount_usd, f.txn_type, f.merchant_name, f.merchant_category AS category_code,
-  f.status, f.channel, m.is_large_txn, m.is_duplicate, {RUN_TS_SQL} AS created_at
-FROM merged m JOIN enriched f ON f.line_no = m.first_valid_line
-"""
-
-# Common table expressions from the landed views to the fact.
-FACT_CTES_SQL = f"""
-rates AS ({RATES_SQL}),
-landed AS ({LANDED_ROWS_SQL}),
-parsed AS ({PARSED_ROWS_SQL}),
-enriched AS ({ENRICHED_ROWS_SQL}),
-merged AS ({MERGED_SQL}),
-fact AS ({FACT_TRANSACTIONS_SQL})
-"""
+# Reference SQL (DuckDB) for the checks in tests/.
+from ledgerflow.operators.fact_sql import FACT_CTES_SQL
 
 TRANSFORM_TRANSACTIONS_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM fact"
 

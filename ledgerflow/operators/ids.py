@@ -17,11 +17,13 @@ MAX_BROADCAST_BUCKETS = 2_000_000
 
 
 def assign_dense_ids(df: DataFrame, bucket: Column, order: list[Column | str],
-                     id_col: str = "id") -> DataFrame:
+                     id_col: str = "id", few_buckets: bool = False) -> DataFrame:
     """Add ``id_col``: 1..n following (bucket, *order), with no gaps.
 
     ``bucket`` must be non-decreasing in the wanted order and must keep each
-    bucket to a bounded number of rows.
+    bucket to a bounded number of rows.  ``few_buckets`` states that the
+    number of buckets is bounded by construction (calendar dates, months), so
+    the offsets are broadcast without counting them first.
     """
     tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -30,7 +32,7 @@ def assign_dense_ids(df: DataFrame, bucket: Column, order: list[Column | str],
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    if offsets.count() <= MAX_BROADCAST_BUCKETS:
+    if few_buckets or offsets.count() <= MAX_BROADCAST_BUCKETS:
         offsets = F.broadcast(offsets)
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (

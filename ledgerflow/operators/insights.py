@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.lookup import sized_broadcast
+from ledgerflow.operators.fact_sql import MODEL_CTES_SQL, half_away_mean_sql
 from ledgerflow.operators.marts import category_names, successful
 from ledgerflow.schemas import MONEY, MONEY_SUM
 
@@ -200,3 +201,128 @@ def spend_by_account_type(fact: DataFrame, dim_customer: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("customers"),
         F.sum("usd").cast(MONEY_SUM).alias("total_usd"),
     )
+
+
+# Reference SQL (DuckDB) for the checks in tests/, over the landed views.
+_OK = "FROM fact WHERE status = 'success'"
+
+ACCOUNT_DAILY_NET_FLOW_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT account_id, txn_date,
+  CAST(coalesce(sum(amount_usd) FILTER (WHERE txn_type = 'credit'), 0) AS DECIMAL(25,2)) AS credit_usd,
+  CAST(coalesce(sum(amount_usd) FILTER (WHERE txn_type = 'debit'), 0) AS DECIMAL(25,2)) AS debit_usd,
+  CAST(coalesce(sum(amount_usd) FILTER (WHERE txn_type = 'credit'), 0)
+     - coalesce(sum(amount_usd) FILTER (WHERE txn_type = 'debit'), 0) AS DECIMAL(25,2)) AS net_usd,
+  count(*) AS txn_count
+{_OK} GROUP BY account_id, txn_date
+"""
+
+MERCHANT_RANKING_BY_CATEGORY_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT category_code, CAST(rank AS INTEGER) AS rank, merchant_name, total_usd, txn_count
+FROM (SELECT category_code, merchant_name, CAST(sum(amount_usd) AS DECIMAL(25,2)) AS total_usd,
+        count(*) AS txn_count,
+        row_number() OVER (PARTITION BY category_code
+                           ORDER BY sum(amount_usd) DESC, merchant_name) AS rank
+      {_OK} GROUP BY category_code, merchant_name)
+WHERE rank <= 5
+"""
+
+CHANNEL_MIX_BY_MONTH_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT txn_year, txn_month, channel, count(*) AS txn_count,
+  count(*) FILTER (WHERE status = 'success') AS success_count,
+  count(*) FILTER (WHERE status = 'failed') AS failed_count,
+  CAST(coalesce(sum(amount_usd) FILTER (WHERE status = 'success'), 0) AS DECIMAL(25,2))
+    AS success_usd
+FROM fact GROUP BY txn_year, txn_month, channel
+"""
+
+WEEKDAY_SPEND_PROFILE_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT txn_weekday, category_code, count(*) AS txn_count,
+  CAST(sum(amount_usd) AS DECIMAL(25,2)) AS total_usd,
+  {half_away_mean_sql('sum(amount_usd)', 'count(*)')} AS avg_usd
+{_OK} GROUP BY txn_weekday, category_code
+"""
+
+SPEND_ROLLUP_BY_GROUP_SQL = f"""WITH {MODEL_CTES_SQL},
+g AS (SELECT category_code, arg_min(category_group, category_id) AS category_group
+      FROM categories GROUP BY category_code),
+t AS (SELECT f.category_code, g.category_group, f.amount_usd
+      FROM fact f LEFT JOIN g USING (category_code) WHERE f.status = 'success')
+SELECT 'category' AS level, category_group, category_code, count(*) AS txn_count,
+  CAST(sum(amount_usd) AS DECIMAL(25,2)) AS total_usd FROM t GROUP BY category_group, category_code
+UNION ALL
+SELECT 'group', category_group, NULL, count(*), CAST(sum(amount_usd) AS DECIMAL(25,2))
+FROM t GROUP BY category_group
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(25,2)) FROM t
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT c.txn_year, c.txn_month, c.total_amount_usd AS total_usd, p.total_amount_usd AS prev_usd,
+  CASE WHEN p.total_amount_usd <> 0 THEN CAST(round(
+    (c.total_amount_usd - p.total_amount_usd) * 100 / p.total_amount_usd, 2) AS DECIMAL(12,2))
+  END AS growth_pct
+FROM monthly c LEFT JOIN monthly p
+  ON p.txn_year * 12 + p.txn_month = c.txn_year * 12 + c.txn_month - 1
+"""
+
+CATEGORY_SHARE_BY_MONTH_SQL = f"""WITH {MODEL_CTES_SQL},
+c AS (SELECT txn_year, txn_month, category_code, CAST(sum(amount_usd) AS DECIMAL(25,2)) AS total_usd
+      {_OK} GROUP BY txn_year, txn_month, category_code)
+SELECT *, CASE WHEN month_usd <> 0 THEN CAST(round(total_usd * 100 / month_usd, 2)
+  AS DECIMAL(12,2)) END AS share_pct
+FROM (SELECT *, CAST(sum(total_usd) OVER (PARTITION BY txn_year, txn_month) AS DECIMAL(25,2))
+        AS month_usd FROM c)
+"""
+
+CUMULATIVE_DAILY_SPEND_SQL = f"""WITH {MODEL_CTES_SQL},
+d AS (SELECT txn_date, count(*) AS day_txns, CAST(sum(amount_usd) AS DECIMAL(25,2)) AS day_usd
+      {_OK} GROUP BY txn_date)
+SELECT txn_date, day_txns, day_usd,
+  CAST(sum(day_usd) OVER (PARTITION BY year(txn_date), month(txn_date) ORDER BY txn_date)
+    AS DECIMAL(25,2)) AS month_to_date_usd,
+  CAST(sum(day_usd) OVER (PARTITION BY year(txn_date) ORDER BY txn_date) AS DECIMAL(25,2))
+    AS year_to_date_usd
+FROM d
+"""
+
+ROLLING_7DAY_CUSTOMER_SPEND_SQL = f"""WITH {MODEL_CTES_SQL},
+d AS (SELECT customer_id, txn_date, count(*) AS n, sum(amount_usd) AS usd
+      {_OK} GROUP BY customer_id, txn_date)
+SELECT customer_id, txn_date,
+  CAST(sum(usd) OVER w AS DECIMAL(25,2)) AS window_usd, CAST(sum(n) OVER w AS BIGINT) AS window_txns
+FROM d
+WINDOW w AS (PARTITION BY customer_id ORDER BY txn_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+DORMANT_ACCOUNTS_SQL = f"""WITH {MODEL_CTES_SQL},
+a AS (SELECT account_id, max(txn_date) FILTER (WHERE status = 'success') AS last_success_date,
+        count(*) AS fact_rows FROM fact GROUP BY account_id)
+SELECT account_id, last_success_date,
+  CAST(DATE '2024-12-31' - last_success_date AS INTEGER) AS days_inactive, fact_rows
+FROM a WHERE last_success_date IS NULL OR DATE '2024-12-31' - last_success_date > 90
+"""
+
+AMOUNT_OUTLIERS_SQL = f"""WITH {MODEL_CTES_SQL},
+s AS (SELECT category_code, avg(CAST(amount_usd AS DOUBLE)) AS mean,
+        stddev_pop(CAST(amount_usd AS DOUBLE)) AS sd {_OK} GROUP BY category_code)
+SELECT f.txn_id, f.category_code, f.amount_usd,
+  (CAST(f.amount_usd AS DOUBLE) - s.mean) / s.sd AS z
+FROM fact f JOIN s USING (category_code)
+WHERE f.status = 'success' AND s.sd > 0 AND CAST(f.amount_usd AS DOUBLE) > s.mean + 3 * s.sd
+"""
+
+CUSTOMER_SPEND_SUMMARY_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT f.customer_id, c.full_name, count(*) AS txn_count,
+  CAST(sum(f.amount_usd) AS DECIMAL(25,2)) AS total_usd, min(f.txn_date) AS first_date,
+  max(f.txn_date) AS last_date, CAST(DATE '2024-12-31' - max(f.txn_date) AS INTEGER) AS days_since_last
+FROM fact f LEFT JOIN customers c ON f.customer_id = c.customer_id
+WHERE f.status = 'success' GROUP BY f.customer_id, c.full_name
+"""
+
+SPEND_BY_ACCOUNT_TYPE_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT f.txn_year, f.txn_month, c.account_type, count(*) AS txn_count,
+  count(DISTINCT f.customer_id) AS customers, CAST(sum(f.amount_usd) AS DECIMAL(25,2)) AS total_usd
+FROM fact f LEFT JOIN customers c ON f.customer_id = c.customer_id
+WHERE f.status = 'success' GROUP BY f.txn_year, f.txn_month, c.account_type
+"""

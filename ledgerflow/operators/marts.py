@@ -14,6 +14,7 @@ from pyspark.sql import types as _T
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import exact_mean
+from ledgerflow.operators.fact_sql import MODEL_CTES_SQL, half_away_mean_sql
 from ledgerflow.operators.ids import assign_dense_ids
 from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.schemas import MONEY, MONEY_SUM, MONTHLY_MART_SCHEMA
@@ -77,7 +78,9 @@ def daily_spend_by_category(fact: DataFrame, categories: DataFrame,
         F.col("max_txn_amount").cast(MONEY).alias("max_txn_amount"),
         F.lit(run_ts).cast("timestamp_ntz").alias("updated_at"),
     )
-    with_ids = assign_dense_ids(mart, F.unix_date("spend_date"), ["category_code"])
+    # One bucket per calendar date: the offsets table is bounded by the calendar.
+    with_ids = assign_dense_ids(mart, F.unix_date("spend_date"), ["category_code"],
+                                few_buckets=True)
     return with_ids.select("id", *[c for c in mart.columns])
 
 
@@ -138,7 +141,8 @@ def top_categories_rows(daily_mart: DataFrame) -> DataFrame:
     )
 
 
-_TOP_CATEGORIES_ORDER = [F.col("total_spend_usd").desc(), F.col("category_code").asc()]
+def _top_categories_order() -> list:
+    return [F.col("total_spend_usd").desc(), F.col("category_code").asc()]
 
 
 
@@ -155,9 +159,9 @@ def export_top_categories_report(spark: SparkSession, daily_mart: DataFrame,
                                   path: str) -> DataFrame:
     """Write the category report CSV at ``path`` and return the rows read back."""
     rows = top_categories_rows(daily_mart)
-    write_csv_report(rows, path, _TOP_CATEGORIES_ORDER)
+    write_csv_report(rows, path, _top_categories_order())
     back = read_csv_report(spark, path, REPORT_SCHEMA_TOP_CATEGORIES)
-    return back.orderBy(*_TOP_CATEGORIES_ORDER)
+    return back.orderBy(*_top_categories_order())
 
 
 def top_categories(daily_mart: DataFrame, k: int = 3) -> DataFrame:
@@ -168,3 +172,41 @@ def top_categories(daily_mart: DataFrame, k: int = 3) -> DataFrame:
            .orderBy(*order).limit(k))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "category_code", "total")
+
+
+# Reference SQL (DuckDB) for the checks in tests/, over the landed views.
+
+DAILY_SPEND_BY_CATEGORY_SQL = f"WITH {MODEL_CTES_SQL} SELECT * FROM daily"
+
+MONTHLY_TXN_VOLUME_SQL = f"WITH {MODEL_CTES_SQL} SELECT * FROM monthly"
+
+MONTHLY_VOLUME_REPORT_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT txn_year, txn_month, total_txns, total_amount_usd, avg_daily_txns, total_customers,
+  credit_txns, debit_txns FROM monthly
+"""
+
+TOP_CATEGORIES_REPORT_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT category_code, category_name, CAST(sum(total_txns) AS BIGINT) AS total_txns,
+  CAST(sum(total_amount_usd) AS DECIMAL(25,2)) AS total_spend_usd,
+  {half_away_mean_sql('sum(avg_txn_amount)', 'count(avg_txn_amount)')} AS avg_txn
+FROM daily GROUP BY category_code, category_name
+"""
+
+TOP_CATEGORIES_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY total DESC, category_code) AS INTEGER) AS rank,
+  category_code, total
+FROM (SELECT category_code, CAST(sum(total_amount_usd) AS DECIMAL(25,2)) AS total
+      FROM daily GROUP BY category_code)
+ORDER BY total DESC, category_code LIMIT 3
+"""
+
+WITH_CATEGORY_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT f.txn_id, f.category_code, c.category_name
+FROM fact f LEFT JOIN (SELECT category_code, arg_min(category_name, category_id) AS category_name
+                       FROM categories GROUP BY category_code) c USING (category_code)
+"""
+
+FILTER_TRANSACTIONS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT txn_id, status, is_large_txn, is_duplicate, amount_usd FROM fact
+WHERE status = 'success' AND is_large_txn
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_date
+from ledgerflow.operators.fact_sql import MODEL_CTES_SQL
 from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.marts import category_names, successful, top_categories
 from ledgerflow.schemas import KNOWN_CHANNELS, KNOWN_STATUSES, KNOWN_TXN_TYPES, MONEY_SUM
@@ -153,3 +154,100 @@ def late_arrival_report(raw_feed: DataFrame) -> DataFrame:
         F.min("received_at").cast("timestamp_ntz").alias("first_received"),
         F.max("received_at").cast("timestamp_ntz").alias("last_received"),
     )
+
+
+# Reference SQL (DuckDB) for the checks in tests/, over the landed views.
+FACT_PROFILE_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT count(*) AS total, count(*) FILTER (WHERE is_large_txn) AS large,
+  count(*) FILTER (WHERE is_duplicate) AS duplicates FROM fact
+"""
+
+VALIDATE_TRANSFORM_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT count(*) AS total, count(*) FILTER (WHERE is_large_txn) AS large,
+  count(*) FILTER (WHERE is_duplicate) AS duplicates, count(*) > 0 AS passed FROM fact
+"""
+
+CURRENCY_BREAKDOWN_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT currency, count(*) AS txn_count FROM fact GROUP BY currency
+"""
+
+STATUS_BREAKDOWN_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT status, count(*) AS txn_count FROM fact GROUP BY status
+"""
+
+VALIDATE_ANALYTICS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT 'mart.daily_spend_by_category' AS table_name, count(*) AS row_count,
+  count(*) > 0 AS passed FROM daily
+UNION ALL
+SELECT 'mart.monthly_txn_volume', count(*), count(*) > 0 FROM monthly
+"""
+
+RECONCILE_MARTS_SQL = f"""WITH {MODEL_CTES_SQL},
+e AS (SELECT CAST(count(*) AS DECIMAL(25,2)) AS txns,
+        CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(25,2)) AS usd
+      FROM fact WHERE status = 'success'),
+d AS (SELECT CAST(coalesce(sum(total_txns), 0) AS DECIMAL(25,2)) AS txns,
+        CAST(coalesce(sum(total_amount_usd), 0) AS DECIMAL(25,2)) AS usd FROM daily),
+m AS (SELECT CAST(coalesce(sum(total_txns), 0) AS DECIMAL(25,2)) AS txns,
+        CAST(coalesce(sum(total_amount_usd), 0) AS DECIMAL(25,2)) AS usd FROM monthly)
+SELECT 'daily_txns' AS check_name, e.txns AS expected, d.txns AS actual, e.txns = d.txns AS passed
+FROM e, d
+UNION ALL SELECT 'daily_usd', e.usd, d.usd, e.usd = d.usd FROM e, d
+UNION ALL SELECT 'monthly_txns', e.txns, m.txns, e.txns = m.txns FROM e, m
+UNION ALL SELECT 'monthly_usd', e.usd, m.usd, e.usd = m.usd FROM e, m
+"""
+
+UNKNOWN_CODES_REPORT_SQL = f"""WITH {MODEL_CTES_SQL},
+cells AS (
+  SELECT 'currency' AS column_name, currency AS value FROM fact
+  WHERE currency NOT IN (SELECT currency FROM rates)
+  UNION ALL SELECT 'category_code', category_code FROM fact
+  WHERE category_code NOT IN (SELECT category_code FROM categories WHERE category_code IS NOT NULL)
+  UNION ALL SELECT 'status', status FROM fact WHERE status NOT IN ('success', 'failed', 'pending')
+  UNION ALL SELECT 'channel', channel FROM fact
+  WHERE channel NOT IN ('mobile', 'web', 'atm', 'branch', 'pos')
+  UNION ALL SELECT 'txn_type', txn_type FROM fact WHERE txn_type NOT IN ('debit', 'credit'))
+SELECT column_name, value, count(*) AS row_count FROM cells GROUP BY column_name, value
+"""
+
+ORPHAN_CUSTOMER_TRANSACTIONS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT customer_id, count(*) AS txn_count, CAST(sum(amount_usd) AS DECIMAL(25,2)) AS total_usd,
+  min(txn_date) AS first_date, max(txn_date) AS last_date
+FROM fact WHERE customer_id NOT IN (SELECT customer_id FROM customers)
+GROUP BY customer_id
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {MODEL_CTES_SQL},
+r AS (SELECT t.file_name, t.received_at,
+        CAST(t.received_at AS DATE) - p.parsed_date AS lateness
+      FROM txn_feed t JOIN parsed p ON t.line_no = p.line_no)
+SELECT file_name, count(*) AS rows, count(lateness) AS dated_rows,
+  count(*) FILTER (WHERE lateness > 1) AS late_rows,
+  CAST(max(lateness) AS INTEGER) AS max_lateness_days,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM r GROUP BY file_name
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'txn_feed' AS table_name, count(*) AS row_count FROM txn_feed
+UNION ALL SELECT 'customer_feed', count(*) FROM customer_feed
+UNION ALL SELECT 'customer_dim', count(*) FROM customer_dim
+UNION ALL SELECT 'fx_feed', count(*) FROM fx_feed
+UNION ALL SELECT 'category_dim', count(*) FROM category_dim
+UNION ALL SELECT 'spend_history', count(*) FROM spend_history
+"""
+
+LOAD_FX_RATES_SQL = f"WITH {MODEL_CTES_SQL} SELECT currency, rate_to_usd FROM rates"
+
+FX_RATE_CONFLICTS_SQL = """
+SELECT currency, count(*) AS n_lines,
+  list(CAST(rate_to_usd AS DOUBLE) ORDER BY line_no) AS rates,
+  arg_max(CAST(rate_to_usd AS DOUBLE), line_no) AS kept_rate
+FROM fx_feed GROUP BY currency HAVING count(*) > 1
+"""
+
+VALIDATE_FILES_SQL = """
+SELECT 'txn_feed' AS dataset, count(*) > 0 AS present FROM txn_feed
+UNION ALL SELECT 'customer_feed', count(*) > 0 FROM customer_feed
+UNION ALL SELECT 'fx_feed', count(*) > 0 FROM fx_feed
+"""

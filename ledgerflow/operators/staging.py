@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import date_parts, parse_amount, parse_date, round_cents
 from ledgerflow.operators.ids import assign_dense_ids, line_bucket
 from ledgerflow.operators.lookup import sized_broadcast
+from ledgerflow.operators.fact_sql import FACT_CTES_SQL, RUN_TS_SQL
 from ledgerflow.schemas import STAGING_LIMITS, TXN_FIELDS
 
 
@@ -159,3 +160,74 @@ def stage_transactions(feed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     checked = check_staging_lengths(feed)
     with_ids = assign_dense_ids(checked, line_bucket("line_no"), ["line_no"])
     return with_ids.select("id", *TXN_FIELDS, F.lit(run_ts).cast("timestamp_ntz").alias("loaded_at"))
+
+
+# Reference SQL (DuckDB) for the checks in tests/, over the landed views.
+
+READ_TRANSACTION_FEED_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM landed"
+
+PARSE_AMOUNT_SQL = f"WITH {FACT_CTES_SQL} SELECT line_no, amount, amount_value FROM parsed"
+
+PARSE_DATE_SQL = f"WITH {FACT_CTES_SQL} SELECT line_no, txn_date, parsed_date FROM parsed"
+
+ROUND_CENTS_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT line_no, amount_value, CAST(printf('%.2f', amount_value) AS DECIMAL(15,2)) AS amount_cents
+FROM parsed WHERE amount_value IS NOT NULL
+"""
+
+DATE_PARTS_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT line_no, parsed_date AS txn_date, CAST(year(parsed_date) AS INTEGER) AS txn_year,
+  CAST(month(parsed_date) AS INTEGER) AS txn_month, CAST(day(parsed_date) AS INTEGER) AS txn_day,
+  dayname(parsed_date) AS txn_weekday
+FROM parsed WHERE parsed_date IS NOT NULL
+"""
+
+CONVERT_TO_USD_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT line_no, currency, rate,
+  CAST(printf('%.2f', amount_value * rate) AS DECIMAL(15,2)) AS amount_usd
+FROM enriched WHERE amount_value IS NOT NULL
+"""
+
+FLAG_LARGE_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT line_no, amount_usd, amount_usd > 1000 AS is_large_txn FROM enriched WHERE valid
+"""
+
+FLAG_DUPLICATES_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT line_no, txn_id, line_no > min(line_no) OVER (PARTITION BY txn_id) AS is_duplicate
+FROM landed
+"""
+
+REJECT_INVALID_ROWS_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT line_no,
+  CASE WHEN amount_value IS NULL THEN 'invalid_amount' ELSE 'invalid_date' END AS reason,
+  txn_id, account_id, customer_id, txn_date, amount, currency, txn_type, merchant_name,
+  merchant_category, status, channel
+FROM parsed WHERE amount_value IS NULL OR parsed_date IS NULL
+"""
+
+STAGING_LENGTH_VIOLATIONS_SQL = f"""WITH {FACT_CTES_SQL},
+cells AS (
+  SELECT line_no, unnest([
+    {{'c': 'txn_id', 'l': length(txn_id), 'm': 50}},
+    {{'c': 'account_id', 'l': length(account_id), 'm': 50}},
+    {{'c': 'customer_id', 'l': length(customer_id), 'm': 50}},
+    {{'c': 'txn_date', 'l': length(txn_date), 'm': 30}},
+    {{'c': 'amount', 'l': length(amount), 'm': 20}},
+    {{'c': 'currency', 'l': length(currency), 'm': 10}},
+    {{'c': 'txn_type', 'l': length(txn_type), 'm': 20}},
+    {{'c': 'merchant_name', 'l': length(merchant_name), 'm': 100}},
+    {{'c': 'merchant_category', 'l': length(merchant_category), 'm': 50}},
+    {{'c': 'status', 'l': length(status), 'm': 20}},
+    {{'c': 'channel', 'l': length(channel), 'm': 20}}]) AS cell
+  FROM landed)
+SELECT line_no, cell.c AS column_name, CAST(cell.l AS INTEGER) AS length,
+  CAST(cell.m AS INTEGER) AS max_length
+FROM cells WHERE cell.l > cell.m
+"""
+
+STAGE_TRANSACTIONS_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT row_number() OVER (ORDER BY line_no) AS id, txn_id, account_id, customer_id, txn_date,
+  amount, currency, txn_type, merchant_name, merchant_category, status, channel,
+  {RUN_TS_SQL} AS loaded_at
+FROM landed
+"""
