@@ -61,8 +61,9 @@ def alert_summary(fact: DataFrame, thresholds: dict | None = None) -> DataFrame:
     def rule(pos: int, name: str, value: str, label: str, unit: str) -> F.Column:
         threshold = F.lit(t[name]).cast("decimal(20,2)")
         alert = F.coalesce(F.col(value) > threshold, F.lit(False))
+        suffix = unit.replace("%", "%%")
         message = F.format_string(
-            f"{label}: %s{unit} (threshold %s{unit}) - %s",
+            f"{label}: %s{suffix} (threshold %s{suffix}) - %s",
             F.coalesce(F.col(value).cast("string"), F.lit("n/a")),
             threshold.cast("string"),
             F.when(alert, F.lit("ALERT")).otherwise(F.lit("ok")),

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.store import ensure_checkpoint_dir
+
 log = logging.getLogger(__name__)
 
 # Fewest digits a phone number needs before it links customers.
@@ -36,15 +38,6 @@ def contact_keys(customers: DataFrame) -> DataFrame:
             .filter(F.col("key").isNotNull()).distinct())
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder; name one under the warehouse only when unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        root = configured or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-                              + "/ledgerflow/checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(customer_id, label): the smallest customer_id reachable through shared keys."""
     spark = edges.sparkSession

@@ -8,16 +8,22 @@ stored, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import alerts, dimensions, fact as fact_ops, insights, marts
 from ledgerflow.operators import quality, sketches, staging
+from ledgerflow.plans import stages
 from ledgerflow.plans.inputs import INPUT_TABLES, REQUIRED_FEEDS, Inputs
 from ledgerflow.sources import feeds
 from ledgerflow.sources.store import Warehouse, new_run_root
 
 
+log = logging.getLogger(__name__)
+
+
 def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, new_run_root(spark, purpose))
 
@@ -400,3 +406,84 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure probability of every fact row from a model trained on settled rows."""
     from ledgerflow.operators.risk import failure_risk_model as model
     return model(Inputs(spark, data_dir).fact())
+
+
+# ---- stages -----------------------------------------------------------------
+
+def _batch(spark: SparkSession, data_dir: str, purpose: str) -> stages.DailyBatch:
+    root = new_run_root(spark, purpose)
+    batch = stages.DailyBatch(Inputs(spark, data_dir), Warehouse(spark, f"{root}/warehouse"),
+                              f"{root}/exports")
+    batch.wh.create_tables()
+    batch.adopt_stored_state()
+    return batch
+
+
+def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest stage: input check, staging, customer upsert and row-count gate."""
+    return _batch(spark, data_dir, "ingest").ingest()
+
+
+def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transform stage over freshly staged rows; returns its gate row."""
+    b = _batch(spark, data_dir, "transform")
+    b.wh.replace(stages.STAGING, staging.stage_transactions(b.inputs.feed(), b.inputs.run_ts))
+    return b.transform()
+
+
+def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analytics stage over a freshly built fact; returns its gate rows."""
+    b = _batch(spark, data_dir, "analytics")
+    b.setup()
+    b.wh.replace(stages.FACT, b.inputs.fact())
+    return b.analytics()
+
+
+def alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert stage over a freshly built fact; returns the alert summary."""
+    b = _batch(spark, data_dir, "alert")
+    b.wh.replace(stages.FACT, b.inputs.fact())
+    return b.alerts()
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily batch; returns the row count of every stored table."""
+    return _batch(spark, data_dir, "daily").run_all()
+
+
+def restart_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after a transform stopped part-way and was run again."""
+    b = _batch(spark, data_dir, "restart")
+    b.wh.replace(stages.STAGING, staging.stage_transactions(b.inputs.feed(), b.inputs.run_ts))
+    before = b.wh.current_version(stages.FACT)
+    try:
+        b.wh.replace(stages.FACT, _stopped_part_way(b.build_fact()))
+    except Exception as stop:
+        log.info("transform stopped: %s", str(stop).splitlines()[0])
+    if b.wh.current_version(stages.FACT) != before:
+        raise RuntimeError("a stopped write became visible")
+    b.transform()
+    return b.wh.read(stages.FACT)
+
+
+def _stopped_part_way(rows: DataFrame) -> DataFrame:
+    """Rows whose write stops with an error after each task has written its first row."""
+    stop = F.raise_error(F.lit("write stopped"))
+    return rows.withColumn(
+        "txn_id", F.when(F.monotonically_increasing_id() % 2 == 1, stop)
+        .otherwise(F.col("txn_id")))
+
+
+def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after a good load and a failed reload: the good load's rows, whole."""
+    b = _batch(spark, data_dir, "replace")
+    staged = staging.stage_transactions(b.inputs.feed(), b.inputs.run_ts)
+    b.wh.replace(stages.STAGING, staged)
+    kept = b.wh.current_version(stages.STAGING)
+    try:
+        b.wh.replace(stages.STAGING, _stopped_part_way(staged))
+    except Exception as failure:
+        log.info("reload failed: %s", str(failure).splitlines()[0])
+    if b.wh.current_version(stages.STAGING) != kept:
+        raise RuntimeError("a failed write became visible")
+    return b.wh.read(stages.STAGING)
