@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL, half_away_mean_sql
 from ledgerflow.operators.marts import category_names, successful
 from ledgerflow.schemas import MONEY, MONEY_SUM
@@ -79,7 +78,7 @@ def weekday_spend_profile(fact: DataFrame) -> DataFrame:
 
 def spend_rollup_by_group(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """Successful spend per category, per category group, and in total."""
-    groups = sized_broadcast(category_names(categories).select("category_code", "category_group"))
+    groups = category_names(categories).select("category_code", "category_group")
     per_code = successful(fact).groupBy("category_code").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount_usd").alias("usd"))
     tagged = per_code.join(groups, "category_code", "left")
@@ -168,7 +167,7 @@ def amount_outliers(fact: DataFrame, sigmas: float = 3.0) -> DataFrame:
                                  F.col("amount_usd").cast("double").alias("_x"))
     stats = ok.groupBy("category_code").agg(F.avg("_x").alias("_mean"),
                                             F.stddev_pop("_x").alias("_sd"))
-    return (ok.join(sized_broadcast(stats), "category_code")
+    return (ok.join(stats, "category_code")
             .filter((F.col("_sd") > 0) & (F.col("_x") > F.col("_mean") + sigmas * F.col("_sd")))
             .select("txn_id", "category_code", "amount_usd",
                     ((F.col("_x") - F.col("_mean")) / F.col("_sd")).alias("z")))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import exact_mean
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL, half_away_mean_sql
 from ledgerflow.operators.ids import assign_dense_ids
-from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.schemas import MONEY, MONEY_SUM, MONTHLY_MART_SCHEMA
 from ledgerflow.sources.csv import read_csv_report, write_csv_report
 
@@ -54,7 +53,7 @@ def category_names(categories: DataFrame) -> DataFrame:
 
 def with_category(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """Fact rows with the category name of their exact code; unknown codes keep a null name."""
-    names = sized_broadcast(category_names(categories).select("category_code", "category_name"))
+    names = category_names(categories).select("category_code", "category_name")
     return fact.join(names, "category_code", "left")
 
 
@@ -70,7 +69,7 @@ def daily_spend_by_category(fact: DataFrame, categories: DataFrame,
             F.max("amount_usd").alias("max_txn_amount"),
         )
     )
-    names = sized_broadcast(category_names(categories).select("category_code", "category_name"))
+    names = category_names(categories).select("category_code", "category_name")
     mart = agg.join(names, "category_code", "left").select(
         "spend_date", "category_code", "category_name", "total_txns",
         F.col("total_amount_usd").cast(MONEY_SUM).alias("total_amount_usd"),

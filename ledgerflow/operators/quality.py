@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_date
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL
-from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.marts import category_names, successful, top_categories
 from ledgerflow.schemas import KNOWN_CHANNELS, KNOWN_STATUSES, KNOWN_TXN_TYPES, MONEY_SUM
 from ledgerflow.sources.feeds import table_row_counts
@@ -125,7 +124,7 @@ def unknown_codes_report(fact: DataFrame, rates: DataFrame, categories: DataFram
     counts = (fact.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])))
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count")))
-    return counts.join(sized_broadcast(known), ["column_name", "value"], "left_anti")
+    return counts.join(known, ["column_name", "value"], "left_anti")
 
 
 def orphan_customer_transactions(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:

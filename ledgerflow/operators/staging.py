@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import date_parts, parse_amount, parse_date, round_cents
 from ledgerflow.operators.ids import assign_dense_ids, line_bucket
-from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.fact_sql import FACT_CTES_SQL, RUN_TS_SQL
 from ledgerflow.schemas import STAGING_LIMITS, TXN_FIELDS
 
@@ -50,11 +49,13 @@ def split_dates(feed: DataFrame) -> DataFrame:
 def with_usd(feed: DataFrame, rates: DataFrame) -> DataFrame:
     """Add amount_value, rate and amount_usd; unknown currencies convert at 1.0.
 
-    ``rates`` is the (currency, rate_to_usd) lookup, one row per code; it is
-    broadcast after a size check, so the feed is not shuffled for the conversion.
+    ``rates`` is the (currency, rate_to_usd) lookup, one row per code.  Spark
+    broadcasts it when its size is under the session's broadcast threshold
+    (checked again on runtime sizes by adaptive execution), so the feed is not
+    shuffled for the conversion; a larger lookup gets a sort-merge join.
     """
-    lookup = sized_broadcast(rates.select(F.col("currency").alias("_cur"),
-                                          F.col("rate_to_usd").alias("_rate")))
+    lookup = rates.select(F.col("currency").alias("_cur"),
+                                          F.col("rate_to_usd").alias("_rate"))
     return (
         feed.withColumn("amount_value", parse_amount("amount"))
         .join(lookup, F.col("currency") == F.col("_cur"), "left")

@@ -13,6 +13,11 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
     ANSI mode makes overflowing casts fail the query (so bad loads store
     nothing); the UTC session zone keeps timestamps without zone as written;
     adaptive execution coalesces small shuffles and splits skewed joins.
+
+    Lookup tables (rates, categories, dimensions) are never broadcast by
+    hint: Spark broadcasts a join side only when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, re-checks that on the runtime
+    size of the shuffled side, and otherwise uses a sort-merge join.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
