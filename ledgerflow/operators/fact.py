@@ -44,7 +44,12 @@ def enrich(feed: DataFrame, rates: DataFrame, threshold: float = 1000) -> DataFr
     )
 
 
-def _merge(enriched: DataFrame, with_attributes: bool) -> DataFrame:
+def txn_aggregates(with_attributes: bool = True) -> list[Column]:
+    """Aggregates that merge the deliveries of one txn_id.
+
+    They are all mergeable (min, max, min_by, max_by), so Spark combines them
+    partially per task, and a streaming query can keep them in its state store.
+    """
     valid_line = F.when(F.col("valid"), F.col("line_no"))
     aggs: list[Column] = [
         F.min("line_no").alias("first_line"),
@@ -56,11 +61,17 @@ def _merge(enriched: DataFrame, with_attributes: bool) -> DataFrame:
         first_cols = [F.col(src).alias(dst) for src, dst in _FIRST_ROW_TEXT]
         first_cols += [F.col("parsed_date").alias("txn_date"), F.col("amount_value")]
         aggs.append(F.min_by(F.struct(*first_cols), valid_line).alias("_first"))
-    return (
-        enriched.groupBy("txn_id").agg(*aggs)
-        .filter(F.col("first_valid_line").isNotNull())
-        .withColumn("is_duplicate", F.col("last_valid_line") > F.col("first_line"))
-    )
+    return aggs
+
+
+def with_valid_delivery(merged: DataFrame) -> DataFrame:
+    """Merged ids that have a valid delivery, with their duplicate flag."""
+    return (merged.filter(F.col("first_valid_line").isNotNull())
+            .withColumn("is_duplicate", F.col("last_valid_line") > F.col("first_line")))
+
+
+def _merge(enriched: DataFrame, with_attributes: bool) -> DataFrame:
+    return with_valid_delivery(enriched.groupBy("txn_id").agg(*txn_aggregates(with_attributes)))
 
 
 def merge_transactions(enriched: DataFrame) -> DataFrame:
@@ -90,7 +101,11 @@ def transform_transactions(enriched: DataFrame, run_ts: dt.datetime) -> DataFram
     decimal(15,2) fails the query, so a load that writes this result stores
     all rows or none.
     """
-    merged = _merge(enriched, with_attributes=True)
+    return fact_rows(_merge(enriched, with_attributes=True), run_ts)
+
+
+def fact_rows(merged: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fact columns from merged deliveries, failing on a blank id or an over-long text."""
     blank_id = F.concat(F.lit("fact: blank txn_id at line "), F.col("first_valid_line").cast("string"))
     flat = merged.select(
         _fail_if(F.col("txn_id") == "", blank_id, F.col("txn_id")).alias("txn_id"),

@@ -14,6 +14,7 @@ from ledgerflow.sources.feeds import (
     read_customer_feed,
     read_table,
     read_transaction_feed,
+    spread,
     table_path,
 )
 
@@ -43,7 +44,7 @@ class Inputs:
         return table_path(self.data_dir, name)
 
     def feed(self) -> DataFrame:
-        return read_transaction_feed(self.raw("txn_feed"))
+        return read_transaction_feed(spread(self.raw("txn_feed")))
 
     def customer_batch(self) -> DataFrame:
         return read_customer_feed(self.raw("customer_feed"))

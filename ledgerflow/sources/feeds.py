@@ -29,6 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    A feed delivered as one unsplittable file would otherwise be parsed by a
+    single task.  Large feeds already scan as many splits and are left as
+    they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_transaction_feed(feed: DataFrame) -> DataFrame:
     """line_no and the 11 business columns, by name, text untouched, null as ''."""
     return feed.select(

@@ -52,7 +52,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
-class _FileSystem:
+class FileSystem:
     """Listing and marker checks through the cluster's Hadoop file system."""
 
     def __init__(self, spark: SparkSession):
@@ -84,7 +84,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _FileSystem(spark)
+        self._files = FileSystem(spark)
 
     def table_dir(self, table: str) -> str:
         layer, name = table.split(".", 1)

@@ -1,4 +1,7 @@
-"""Which job each reference statement describes: (job name, module, constant)."""
+"""Which job each reference statement describes: (job name, module, constant).
+
+Modules are under ledgerflow.operators unless the name is a full module path.
+"""
 
 PAIRS = [
     ("read_transaction_feed", "staging", "READ_TRANSACTION_FEED_SQL"),
@@ -58,4 +61,20 @@ PAIRS = [
     ("amount_outliers", "insights", "AMOUNT_OUTLIERS_SQL"),
     ("customer_spend_summary", "insights", "CUSTOMER_SPEND_SUMMARY_SQL"),
     ("spend_by_account_type", "insights", "SPEND_BY_ACCOUNT_TYPE_SQL"),
+    ("stream_stage_transactions", "staging", "STAGE_TRANSACTIONS_SQL"),
+    ("stream_fact_upsert", "fact", "TRANSFORM_TRANSACTIONS_SQL"),
+    ("stream_customer_upsert", "dimensions", "LOAD_CUSTOMERS_SQL"),
+    ("stream_failure_rate_windows", "ledgerflow.streaming.jobs", "STREAM_FAILURE_RATE_WINDOWS_SQL"),
+    ("stream_hourly_arrivals", "ledgerflow.streaming.jobs", "STREAM_HOURLY_ARRIVALS_SQL"),
+    ("stream_large_txn_alerts", "ledgerflow.streaming.jobs", "STREAM_LARGE_TXN_ALERTS_SQL"),
 ]
+
+
+def module_path(module: str) -> str:
+    return module if "." in module else f"ledgerflow.operators.{module}"
+
+
+def job(name: str):
+    from ledgerflow.plans import jobs
+    from ledgerflow.streaming import jobs as stream_jobs
+    return getattr(jobs, name, None) or getattr(stream_jobs, name)
