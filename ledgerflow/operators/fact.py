@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import date_parts, parse_date, round_cents, to_cents
+from ledgerflow.functions import date_parts, parse_date, round_cents, to_cents, weekday_name
 from ledgerflow.operators.staging import rejection_reason, with_usd
 from ledgerflow.schemas import FACT_LIMITS
 
@@ -84,14 +84,19 @@ def merge_transactions(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _fail_if(cond: Column, message: Column, value: Column) -> Column:
-    return F.when(cond, F.raise_error(message)).otherwise(value)
+def load_rules() -> Column:
+    """True for a storable fact row; raises for a blank txn_id or an over-long text.
 
-
-def _checked_text(name: str) -> Column:
-    limit = FACT_LIMITS[name]
-    msg = F.concat(F.lit(f"fact: {name} longer than {limit} for txn_id "), F.col("txn_id"))
-    return _fail_if(F.length(name) > F.lit(limit), msg, F.col(name)).alias(name)
+    Used as a row filter rather than inside the projected columns, so the
+    rules hold whichever columns a later query reads: column pruning can drop
+    an unused column, never a filter.
+    """
+    rule = F.when(F.col("txn_id") == "", F.raise_error(F.concat(
+        F.lit("fact: blank txn_id at line "), F.col("first_valid_line").cast("string"))))
+    for name, limit in FACT_LIMITS.items():
+        msg = F.concat(F.lit(f"fact: {name} longer than {limit} for txn_id "), F.col("txn_id"))
+        rule = rule.when(F.length(name) > F.lit(limit), F.raise_error(msg))
+    return rule.otherwise(F.lit(True))
 
 
 def transform_transactions(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -106,23 +111,20 @@ def transform_transactions(enriched: DataFrame, run_ts: dt.datetime) -> DataFram
 
 def fact_rows(merged: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Fact columns from merged deliveries, failing on a blank id or an over-long text."""
-    blank_id = F.concat(F.lit("fact: blank txn_id at line "), F.col("first_valid_line").cast("string"))
     flat = merged.select(
-        _fail_if(F.col("txn_id") == "", blank_id, F.col("txn_id")).alias("txn_id"),
+        "txn_id", "first_valid_line",
         *[F.col(f"_first.{dst}").alias(dst) for _, dst in _FIRST_ROW_TEXT],
         F.col("_first.txn_date").alias("txn_date"),
         to_cents(F.col("_first.amount_value")).alias("amount_original"),
         F.col("_last.amount_usd").alias("amount_usd"),
         F.col("_last.is_large_txn").alias("is_large_txn"),
         "is_duplicate",
-    )
-    return flat.select(
-        "txn_id",
-        _checked_text("account_id"), _checked_text("customer_id"),
+    ).withColumn("txn_weekday", weekday_name("txn_date"))
+    return flat.filter(load_rules()).select(
+        "txn_id", "account_id", "customer_id",
         "txn_date", *date_parts("txn_date"),
-        "amount_original", _checked_text("currency"), "amount_usd",
-        _checked_text("txn_type"), _checked_text("merchant_name"),
-        _checked_text("category_code"), _checked_text("status"), _checked_text("channel"),
+        "amount_original", "currency", "amount_usd",
+        "txn_type", "merchant_name", "category_code", "status", "channel",
         "is_large_txn", "is_duplicate",
         F.lit(run_ts).cast("timestamp_ntz").alias("created_at"),
     )
