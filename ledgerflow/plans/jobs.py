@@ -111,7 +111,9 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     feeds.validate_files(spark, {name: i.path(name) for name in REQUIRED_FEEDS})
     wh = _warehouse(spark, "stage")
-    return wh.replace("staging.raw_transactions", staging.stage_transactions(i.feed(), i.run_ts))
+    staged = wh.replace("staging.raw_transactions", staging.stage_transactions(i.feed(), i.run_ts))
+    log.info("staged rows: %d", staged.count())
+    return staged
 
 
 # ---- rates and dimensions -------------------------------------------------
@@ -129,13 +131,18 @@ def fx_rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension after adding missing standard codes, as stored."""
     wh = _warehouse(spark, "categories")
-    return wh.replace("warehouse.dim_category", Inputs(spark, data_dir).categories())
+    stored = wh.replace("warehouse.dim_category", Inputs(spark, data_dir).categories())
+    log.info("category rows: %d", stored.count())
+    return stored
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after upserting the landed batch, as stored."""
+    i = Inputs(spark, data_dir)
     wh = _warehouse(spark, "customers")
-    return wh.replace("warehouse.dim_customer", Inputs(spark, data_dir).customers())
+    stored = wh.replace("warehouse.dim_customer", i.customers())
+    log.info("customer records upserted: %d", i.customer_batch().count())
+    return stored
 
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +171,11 @@ def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact, replaced in one step and read back."""
+    i = Inputs(spark, data_dir)
     wh = _warehouse(spark, "fact")
-    return wh.replace("warehouse.fact_transactions", Inputs(spark, data_dir).fact())
+    stored = wh.replace("warehouse.fact_transactions", i.fact())
+    log.info("transform audit: %s", fact_ops.transform_audit(i.feed()).first().asDict())
+    return stored
 
 
 def transform_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,13 +243,17 @@ def _monthly(i: Inputs) -> DataFrame:
 def daily_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spend mart, replaced in one step and read back."""
     wh = _warehouse(spark, "daily")
-    return wh.replace("mart.daily_spend_by_category", _daily(Inputs(spark, data_dir)))
+    stored = wh.replace("mart.daily_spend_by_category", _daily(Inputs(spark, data_dir)))
+    log.info("daily spend rows: %d", stored.count())
+    return stored
 
 
 def monthly_txn_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly volume mart, replaced in one step and read back."""
     wh = _warehouse(spark, "monthly")
-    return wh.replace("mart.monthly_txn_volume", _monthly(Inputs(spark, data_dir)))
+    stored = wh.replace("mart.monthly_txn_volume", _monthly(Inputs(spark, data_dir)))
+    log.info("monthly volume rows: %d", stored.count())
+    return stored
 
 
 def upsert_mart(spark: SparkSession, data_dir: str) -> DataFrame:

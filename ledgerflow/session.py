@@ -29,6 +29,9 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+        # Post-shuffle partitions of about 128 MiB keep each task's sort and
+        # aggregation memory bounded at any data size.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
