@@ -1,6 +1,6 @@
 """Strict parsing of landed text into numbers and dates.
 
-Spark's own casts are more lenient than the feed's contract (they accept
+Spark's own casts are more lenient than the feed's rules (they accept
 ``12d``, ``0x1p3`` or a trailing time), so each parse is guarded by a regular
 expression and only then handed to a built-in cast.  Everything stays a JVM
 expression inside whole-stage code generation.
