@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: parsing, rounding and dates."""
 
-from ledgerflow.functions.dates import date_parts, weekday_name
+from ledgerflow.functions.dates import date_parts, timestamp_literal, weekday_name
 from ledgerflow.functions.money import (
     exact_mean,
     half_away_ratio,
@@ -18,6 +18,6 @@ from ledgerflow.functions.parsing import (
 
 __all__ = [
     "AMOUNT_PATTERN", "DATE_PATTERN", "blank_if_null", "date_parts", "exact_mean",
-    "half_away_ratio", "parse_amount", "parse_date", "percentage", "round_cents",
+    "half_away_ratio", "parse_amount", "parse_date", "percentage", "round_cents", "timestamp_literal",
     "to_cents", "weekday_name",
 ]

@@ -21,3 +21,8 @@ def date_parts(c: Column | str) -> list[Column]:
         F.dayofmonth(c).alias("txn_day"),
         weekday_name(c).alias("txn_weekday"),
     ]
+
+
+def timestamp_literal(ts) -> Column:
+    """A timestamp without zone from a naive datetime, whatever the session zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import timestamp_literal
 from ledgerflow.operators.ids import assign_dense_ids
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL
 from ledgerflow.schemas import CATEGORY_SEED, CUSTOMER_FIELDS, CUSTOMER_LIMITS, MONEY, MONEY_SUM
@@ -24,7 +25,7 @@ def _max_id(df: DataFrame, col: str) -> Column:
 
 
 def _ts(run_ts: dt.datetime) -> Column:
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return timestamp_literal(run_ts)
 
 
 def latest_customer_records(batch: DataFrame) -> DataFrame:

@@ -16,7 +16,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import date_parts, parse_date, round_cents, to_cents, weekday_name
+from ledgerflow.functions import (
+    date_parts,
+    parse_date,
+    round_cents,
+    timestamp_literal,
+    to_cents,
+    weekday_name,
+)
 from ledgerflow.operators.staging import rejection_reason, with_usd
 from ledgerflow.schemas import FACT_LIMITS
 
@@ -126,7 +133,7 @@ def fact_rows(merged: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "amount_original", "currency", "amount_usd",
         "txn_type", "merchant_name", "category_code", "status", "channel",
         "is_large_txn", "is_duplicate",
-        F.lit(run_ts).cast("timestamp_ntz").alias("created_at"),
+        timestamp_literal(run_ts).alias("created_at"),
     )
 
 

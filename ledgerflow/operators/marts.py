@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import types as _T
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import exact_mean
+from ledgerflow.functions import exact_mean, timestamp_literal
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL, half_away_mean_sql
 from ledgerflow.operators.ids import assign_dense_ids
 from ledgerflow.schemas import MONEY, MONEY_SUM, MONTHLY_MART_SCHEMA
@@ -75,7 +75,7 @@ def daily_spend_by_category(fact: DataFrame, categories: DataFrame,
         F.col("total_amount_usd").cast(MONEY_SUM).alias("total_amount_usd"),
         exact_mean(F.col("total_amount_usd"), F.col("total_txns")).alias("avg_txn_amount"),
         F.col("max_txn_amount").cast(MONEY).alias("max_txn_amount"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("updated_at"),
+        timestamp_literal(run_ts).alias("updated_at"),
     )
     # One bucket per calendar date: the offsets table is bounded by the calendar.
     with_ids = assign_dense_ids(mart, F.unix_date("spend_date"), ["category_code"],
@@ -100,7 +100,7 @@ def monthly_txn_volume(fact: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "total_amount_usd",
         F.expr("total_txns div _days").cast("decimal(10,2)").alias("avg_daily_txns"),
         "total_customers", "credit_txns", "debit_txns",
-        F.lit(run_ts).cast("timestamp_ntz").alias("updated_at"),
+        timestamp_literal(run_ts).alias("updated_at"),
     )
 
 

@@ -12,7 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import date_parts, parse_amount, parse_date, round_cents
+from ledgerflow.functions import (
+    date_parts,
+    parse_amount,
+    parse_date,
+    round_cents,
+    timestamp_literal,
+)
 from ledgerflow.operators.ids import assign_dense_ids, line_bucket
 from ledgerflow.operators.fact_sql import FACT_CTES_SQL, RUN_TS_SQL
 from ledgerflow.schemas import STAGING_LIMITS, TXN_FIELDS
@@ -160,7 +166,7 @@ def stage_transactions(feed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """
     checked = check_staging_lengths(feed)
     with_ids = assign_dense_ids(checked, line_bucket("line_no"), ["line_no"])
-    return with_ids.select("id", *TXN_FIELDS, F.lit(run_ts).cast("timestamp_ntz").alias("loaded_at"))
+    return with_ids.select("id", *TXN_FIELDS, timestamp_literal(run_ts).alias("loaded_at"))
 
 
 # Reference SQL (DuckDB) for the checks in tests/, over the landed views.
