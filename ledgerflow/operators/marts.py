@@ -57,9 +57,8 @@ def with_category(fact: DataFrame, categories: DataFrame) -> DataFrame:
     return fact.join(names, "category_code", "left")
 
 
-def daily_spend_by_category(fact: DataFrame, categories: DataFrame,
-                            run_ts: dt.datetime) -> DataFrame:
-    """The daily spend mart: successful rows per (date, category code)."""
+def daily_spend_rows(fact: DataFrame, categories: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The daily spend mart's rows without ids: successful rows per (date, category code)."""
     agg = (
         successful(fact)
         .groupBy(F.col("txn_date").alias("spend_date"), "category_code")
@@ -70,17 +69,23 @@ def daily_spend_by_category(fact: DataFrame, categories: DataFrame,
         )
     )
     names = category_names(categories).select("category_code", "category_name")
-    mart = agg.join(names, "category_code", "left").select(
+    return agg.join(names, "category_code", "left").select(
         "spend_date", "category_code", "category_name", "total_txns",
         F.col("total_amount_usd").cast(MONEY_SUM).alias("total_amount_usd"),
         exact_mean(F.col("total_amount_usd"), F.col("total_txns")).alias("avg_txn_amount"),
         F.col("max_txn_amount").cast(MONEY).alias("max_txn_amount"),
         timestamp_literal(run_ts).alias("updated_at"),
     )
+
+
+def daily_spend_by_category(fact: DataFrame, categories: DataFrame,
+                            run_ts: dt.datetime) -> DataFrame:
+    """The daily spend mart: successful rows per (date, category code), ids 1..n by date."""
+    mart = daily_spend_rows(fact, categories, run_ts)
     # One bucket per calendar date: the offsets table is bounded by the calendar.
     with_ids = assign_dense_ids(mart, F.unix_date("spend_date"), ["category_code"],
                                 few_buckets=True)
-    return with_ids.select("id", *[c for c in mart.columns])
+    return with_ids.select("id", *mart.columns)
 
 
 def monthly_txn_volume(fact: DataFrame, run_ts: dt.datetime) -> DataFrame:
