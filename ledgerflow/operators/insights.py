@@ -202,6 +202,21 @@ def spend_by_account_type(fact: DataFrame, dim_customer: DataFrame) -> DataFrame
     )
 
 
+def currency_exposure_by_month(fact: DataFrame) -> DataFrame:
+    """Per (month, currency): successful rows, original and USD totals, and the effective rate.
+
+    Shows how much of each month's spend was booked in each currency and at
+    what average rate it reached US dollars (null when the original total is 0).
+    """
+    agg = successful(fact).groupBy("txn_year", "txn_month", "currency").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum("amount_original").cast(MONEY_SUM).alias("original_total"),
+        F.sum("amount_usd").cast(MONEY_SUM).alias("usd_total"),
+    )
+    rate = F.when(F.col("original_total") != 0,
+                  F.round(F.col("usd_total") / F.col("original_total"), 6))
+    return agg.withColumn("effective_rate", rate.cast("decimal(18,6)"))
+
 # Reference SQL (DuckDB) for the checks in tests/, over the landed views.
 _OK = "FROM fact WHERE status = 'success'"
 
@@ -325,3 +340,13 @@ SELECT f.txn_year, f.txn_month, c.account_type, count(*) AS txn_count,
 FROM fact f LEFT JOIN customers c ON f.customer_id = c.customer_id
 WHERE f.status = 'success' GROUP BY f.txn_year, f.txn_month, c.account_type
 """
+
+CURRENCY_EXPOSURE_BY_MONTH_SQL = f"""WITH {MODEL_CTES_SQL},
+a AS (SELECT txn_year, txn_month, currency, count(*) AS txn_count,
+        CAST(sum(amount_original) AS DECIMAL(25,2)) AS original_total,
+        CAST(sum(amount_usd) AS DECIMAL(25,2)) AS usd_total
+      {_OK} GROUP BY txn_year, txn_month, currency)
+SELECT *, CASE WHEN original_total <> 0 THEN CAST(round(usd_total / original_total, 6)
+  AS DECIMAL(18,6)) END AS effective_rate
+FROM a
+"""

@@ -401,6 +401,11 @@ def spend_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.spend_by_account_type(i.fact(), i.customers())
 
 
+def currency_exposure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful spend per month and original currency, in both units."""
+    return insights.currency_exposure_by_month(Inputs(spark, data_dir).fact())
+
+
 def approx_monthly_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per month."""
     return sketches.approx_monthly_distinct_customers(Inputs(spark, data_dir).fact())

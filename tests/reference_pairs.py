@@ -61,6 +61,7 @@ PAIRS = [
     ("amount_outliers", "insights", "AMOUNT_OUTLIERS_SQL"),
     ("customer_spend_summary", "insights", "CUSTOMER_SPEND_SUMMARY_SQL"),
     ("spend_by_account_type", "insights", "SPEND_BY_ACCOUNT_TYPE_SQL"),
+    ("currency_exposure_by_month", "insights", "CURRENCY_EXPOSURE_BY_MONTH_SQL"),
     ("stream_stage_transactions", "staging", "STAGE_TRANSACTIONS_SQL"),
     ("stream_fact_upsert", "fact", "TRANSFORM_TRANSACTIONS_SQL"),
     ("stream_customer_upsert", "dimensions", "LOAD_CUSTOMERS_SQL"),
