@@ -174,6 +174,13 @@ STATUS_BREAKDOWN_SQL = f"""WITH {MODEL_CTES_SQL}
 SELECT status, count(*) AS txn_count FROM fact GROUP BY status
 """
 
+VALIDATE_ROW_COUNTS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT 'staging.raw_transactions' AS table_name, count(*) AS row_count,
+  count(*) > 0 AS passed FROM landed
+UNION ALL
+SELECT 'warehouse.dim_customer', count(*), count(*) > 0 FROM customers
+"""
+
 VALIDATE_ANALYTICS_SQL = f"""WITH {MODEL_CTES_SQL}
 SELECT 'mart.daily_spend_by_category' AS table_name, count(*) AS row_count,
   count(*) > 0 AS passed FROM daily

@@ -151,6 +151,20 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.customer_change_log(i.raw("customer_dim"), i.customer_batch())
 
 
+
+def validate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate after ingest: the stored staging table and customer dimension must hold rows.
+
+    Both tables are written as the staging and customer jobs write them, and
+    the gate counts what was stored; an empty one stops the run after both
+    counts are logged.
+    """
+    i = Inputs(spark, data_dir)
+    wh = _warehouse(spark, "row_counts")
+    staged = wh.replace("staging.raw_transactions", staging.stage_transactions(i.feed(), i.run_ts))
+    dim = wh.replace("warehouse.dim_customer", i.customers())
+    return quality.enforce(quality.validate_row_counts(staged, dim), "validate_row_counts")
+
 def shared_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers linked through shared email addresses or phone numbers."""
     from ledgerflow.operators.contacts import shared_contact_clusters as clusters

@@ -32,6 +32,7 @@ PAIRS = [
     ("top_large_transactions", "alerts", "TOP_LARGE_TRANSACTIONS_SQL"),
     ("duplicate_samples", "alerts", "DUPLICATE_SAMPLES_SQL"),
     ("fact_profile", "quality", "FACT_PROFILE_SQL"),
+    ("validate_row_counts", "quality", "VALIDATE_ROW_COUNTS_SQL"),
     ("validate_transform", "quality", "VALIDATE_TRANSFORM_SQL"),
     ("currency_breakdown", "quality", "CURRENCY_BREAKDOWN_SQL"),
     ("status_breakdown", "quality", "STATUS_BREAKDOWN_SQL"),
