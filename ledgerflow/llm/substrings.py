@@ -30,7 +30,7 @@ from ledgerflow.llm.words import Words
 
 PHRASE = 3
 #: Characters of text in a block of documents.
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 _NONE = np.uint64(2**64 - 1)
 _LAST = np.iinfo(np.int64).max
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: Most bytes of text handled in one step, unless a single text is longer, and
 #: what each text counts besides its own bytes.
-STEP_BYTES, TEXT_BYTES = 4 << 20, 1 << 10
+STEP_BYTES, TEXT_BYTES = 2 << 20, 1 << 10
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -29,6 +29,8 @@ LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _GRAM_BASE = 0xC2B2AE3D27D4EB4F
+#: Values that are summed up at a time.
+_SLICE = 1 << 19
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -57,11 +59,22 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return have
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    up, down = _power_table(base, len(values))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                base: int = _GRAM_BASE) -> np.ndarray:
+    """A 64-bit hash of each of the runs start:end of bytes or hashes; starts ascend."""
+    out = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + _SLICE, _SLICE))
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            low, high = starts[a], ends[a:b].max()
+            part = values[low:high]
+            part = _BYTE_VALUES[part] if part.dtype == np.uint8 else part
+            up, down = _power_table(base, len(part))
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * up[:len(part)], out=sums[1:])
+            begin = starts[a:b] - low
+            out[a:b] = mix((sums[ends[a:b] - low] - sums[begin]) * down[begin])
+    return out
 
 
 class Words:
@@ -73,7 +86,7 @@ class Words:
         _, offsets, data = texts.buffers()
         at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data else np.zeros(0, np.uint8)
-        at = at - at[0]
+        self.offsets = at = at - at[0]
         self.bytes = fold[raw]
         inside = ~separators[self.bytes]
         edge = np.zeros(len(raw) + 1, bool)
@@ -89,7 +102,7 @@ class Words:
     @property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return _span_hashes(_BYTE_VALUES[self.bytes], self.starts, self.ends, _BASE)
+        return span_hashes(self.bytes, self.starts, self.ends, _BASE)
 
     def runs(self, n: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """(first word, word after the last) of all runs of n words inside one text.
@@ -108,7 +121,7 @@ class Words:
     def grams(self, n: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """(first word, hash) of each run that ``runs`` gives."""
         begin, end = self.runs(n, short)
-        return begin, _span_hashes(self.hashes, begin, end, _GRAM_BASE)
+        return begin, span_hashes(self.hashes, begin, end)
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(bytes, starts, ends) of the words with one byte after each.
