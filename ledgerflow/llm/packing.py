@@ -105,17 +105,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
 
     Sequences completed by the workers are kept in the session's shared folder.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, encode = _Packer(capacity, 0), encoder(tokenizer).encode
         for batch in steps(batches):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
-                start = 0
-                for length in cut(len(ids) // 4, capacity):
-                    packer.add((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
-                    start += length
+            ids, places = encode(batch["text"], end_id)
+            for doc_id, a, b in zip(batch["doc_id"].to_pylist(), places.tolist(), places[1:].tolist()):
+                at = a
+                for length in cut(b - a, capacity):
+                    packer.add((doc_id, at - a, length, ids[at:at + length].tobytes(), b - a))
+                    at += length
             yield packer.batch()
         packer.hand_on()
         yield packer.batch()

@@ -128,7 +128,6 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
@@ -139,9 +138,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         with store.open_output_stream(f"{root}/{name}") as out:
             writer = TokenWriter(out, encode.tokenizer.get_vocab_size())
             for batch in steps(batches):
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                    ids = encode.encode(text.as_py() or "") + end
-                    writer.add(doc_id, np.frombuffer(ids, "<u4"))
+                ids, places = encode.encode(batch["text"], end_id)
+                for doc_id, a, b in zip(batch["doc_id"].to_pylist(), places, places[1:]):
+                    writer.add(doc_id, ids[a:b])
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [name], "documents": [len(writer.tokens)],
                                           "tokens": [sum(writer.tokens)]})
