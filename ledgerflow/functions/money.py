@@ -40,6 +40,17 @@ def exact_mean(total: Column, count: Column) -> Column:
     return F.round(total / count, 2).cast(MONEY)
 
 
+def exact_percent(part: Column, whole: Column) -> Column:
+    """part / whole in percent from exact cents, rounded once, half away from zero.
+
+    Null when ``whole`` is zero or null.
+    """
+    a, b = ((F.abs(c) * 100).cast("decimal(30,0)") for c in (part, whole))
+    steps = F.call_function("div", a * 20000 + b, F.when(b != 0, b * 2))
+    sign = F.when((part < 0) != (whole < 0), -1).otherwise(1)
+    return (sign * steps).cast("decimal(20,0)") / 100
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """part / whole * 100 in double precision, rounded as ``round_cents``.
 

@@ -1,26 +1,17 @@
 """Clusters of customers linked by a shared email address or phone number.
 
-Customers and contact keys form a bipartite graph; clusters are its connected
-components, found by min-label propagation: every customer starts with its
-own id as label, each key takes the smallest label among its customers, each
-customer takes the smallest label among its keys, and labels are shortened by
-following a label to its own label (pointer jumping).  Every round is a pair
-of aggregates and joins; lineage is cut each round with ``checkpoint`` (in
-the session's checkpoint folder) so the plan stays small however many rounds
-the graph needs.  A key shared by a huge number of customers is reduced by a
-partial aggregate and never gathered in one place.
+Every customer of a contact key is linked to the smallest customer_id that has the
+key, and clusters are the connected components of those links.  A key shared by a
+huge number of customers is reduced by a partial aggregate and never gathered in
+one place.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.store import ensure_checkpoint_dir
-
-log = logging.getLogger(__name__)
+from ledgerflow.operators.components import connected_components
 
 # Fewest digits a phone number needs before it links customers.
 MIN_PHONE_DIGITS = 7
@@ -38,37 +29,16 @@ def contact_keys(customers: DataFrame) -> DataFrame:
             .filter(F.col("key").isNotNull()).distinct())
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(customer_id, label): the smallest customer_id reachable through shared keys."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint()
-    for rnd in range(max_rounds):
-        key_min = (edges.join(labels, "customer_id")
-                   .groupBy("key").agg(F.min("label").alias("key_label")))
-        via_keys = (edges.join(key_min, "key")
-                    .groupBy("customer_id").agg(F.min("key_label").alias("via")))
-        step = (labels.join(via_keys, "customer_id", "left")
-                .select("customer_id", F.least("label", F.coalesce("via", "label")).alias("label")))
-        # Pointer jumping: a customer may adopt its label's own label.
-        hop = step.select(F.col("customer_id").alias("label"), F.col("label").alias("hop"))
-        jumped = (step.join(hop, "label", "left")
-                  .select("customer_id", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "customer_id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            log.info("contact clusters converged after %d rounds", rnd + 1)
-            return labels
-    raise RuntimeError(f"contact clusters did not converge in {max_rounds} rounds")
-
-
 def shared_contact_clusters(customers: DataFrame) -> DataFrame:
-    """(customer_id, cluster_id, cluster_size) for every cluster of two or more customers."""
-    labels = connected_labels(contact_keys(customers))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label").filter(F.col("cluster_size") >= 2)
-            .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    """(customer_id, cluster_id, cluster_size) for every cluster of two or more customers.
+
+    The cluster_id is the smallest customer_id reachable through shared keys.
+    """
+    keys = contact_keys(customers)
+    least = keys.groupBy("key").agg(F.min("customer_id").alias("least_id"))
+    parts = connected_components(keys.join(least, "key"), "customer_id", "least_id")
+    sizes = parts.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("cluster_size"))
+    members = parts.select("component", F.col("node").alias("customer_id")).unionByName(
+        sizes.select("component", F.col("component").alias("customer_id")))
+    return members.join(sizes, "component").select(
+        "customer_id", F.col("component").alias("cluster_id"), "cluster_size")

@@ -57,9 +57,9 @@ def load_customers(stored: DataFrame, batch: DataFrame, run_ts: dt.datetime) ->
     The latest batch record per id overwrites all six attributes (blanks
     included) and sets updated_at to run_ts; created_at is kept, or run_ts for
     new ids; ids absent from the batch keep their stored row.  A text over its
-    limit fails the query, so the load stores everything or nothing.
+    limit in any record, also one that a later record replaces, fails the query, so the load stores everything or nothing.
     """
-    latest = _check_customer_lengths(latest_customer_records(batch).drop("batch_records"))
+    latest = latest_customer_records(_check_customer_lengths(batch)).drop("batch_records")
     s = stored.select("customer_id", *CUSTOMER_FIELDS, "created_at", "updated_at").alias("s")
     b = latest.withColumn("_in_batch", F.lit(True)).alias("b")
     joined = s.join(b, F.col("s.customer_id") == F.col("b.customer_id"), "full_outer")
@@ -101,10 +101,10 @@ def seed_categories(spark: SparkSession, stored: DataFrame) -> DataFrame:
 
     New codes get ids above every stored id, in the seed's order.
     """
-    seed = spark.createDataFrame(
-        [(i, code, name, group) for i, (code, name, group) in enumerate(CATEGORY_SEED)],
-        "_pos int, category_code string, category_name string, category_group string",
-    )
+    # As VALUES the seed has a known size, so joins on it need no shuffle.
+    rows = ", ".join(str((i, *texts)) for i, texts in enumerate(CATEGORY_SEED))
+    seed = spark.sql(f"SELECT * FROM VALUES {rows} "
+                     "AS t(_pos, category_code, category_name, category_group)")
     base = stored.select("category_id", "category_code", "category_name", "category_group")
     missing = seed.join(base.select("category_code"), "category_code", "left_anti")
     top = _max_id(base, "category_id")
@@ -147,8 +147,7 @@ def upsert_mart(stored: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> Dat
     top = _max_id(stored, "id")
     fresh = assign_dense_ids(merged.filter(F.col("id").isNull()).drop("id"),
                              F.coalesce(F.unix_date("spend_date"), F.lit(-(1 << 30))),
-                             [F.col("category_code").asc_nulls_first()], "_rank",
-                             few_buckets=True)
+                             [F.col("category_code").asc_nulls_first()], "_rank")
     fresh = fresh.withColumn("id", (top + F.col("_rank")).cast("bigint")).drop("_rank")
     cols = ["id", *MART_KEY, "category_name", *MART_MEASURES, "updated_at"]
     out = kept.select(*cols).unionByName(fresh.select(*cols))

@@ -92,7 +92,7 @@ def merge_transactions(enriched: DataFrame) -> DataFrame:
 
 
 def load_rules() -> Column:
-    """True for a storable fact row; raises for a blank txn_id or an over-long text.
+    """True for a storable fact row; raises for a blank id, an over-long text or a too large amount.
 
     Used as a row filter rather than inside the projected columns, so the
     rules hold whichever columns a later query reads: column pruning can drop
@@ -103,6 +103,9 @@ def load_rules() -> Column:
     for name, limit in FACT_LIMITS.items():
         msg = F.concat(F.lit(f"fact: {name} longer than {limit} for txn_id "), F.col("txn_id"))
         rule = rule.when(F.length(name) > F.lit(limit), F.raise_error(msg))
+    # Reading an amount here makes one beyond its type fail, also when no later step reads it.
+    for name in ("amount_original", "amount_usd"):
+        rule = rule.when(F.abs(name) >= F.lit(10**13), F.raise_error(F.lit(f"fact: {name} too large")))
     return rule.otherwise(F.lit(True))
 
 

@@ -12,18 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest bucket table that is broadcast to the rows; beyond it a shuffle join is used.
-MAX_BROADCAST_BUCKETS = 2_000_000
-
 
 def assign_dense_ids(df: DataFrame, bucket: Column, order: list[Column | str],
-                     id_col: str = "id", few_buckets: bool = False) -> DataFrame:
+                     id_col: str = "id") -> DataFrame:
     """Add ``id_col``: 1..n following (bucket, *order), with no gaps.
 
     ``bucket`` must be non-decreasing in the wanted order and must keep each
-    bucket to a bounded number of rows.  ``few_buckets`` states that the
-    number of buckets is bounded by construction (calendar dates, months), so
-    the offsets are broadcast without counting them first.
+    bucket to a bounded number of rows.
     """
     tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -32,8 +27,6 @@ def assign_dense_ids(df: DataFrame, bucket: Column, order: list[Column | str],
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    if few_buckets or offsets.count() <= MAX_BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (
         tagged.withColumn("_local", local)
@@ -43,7 +36,7 @@ def assign_dense_ids(df: DataFrame, bucket: Column, order: list[Column | str],
     )
 
 
-def line_bucket(line_no: Column | str, width: int = 1 << 20) -> Column:
+def line_bucket(line_no: Column | str, width: int = 1 << 16) -> Column:
     """Bucket of a unique sequence number: at most ``width`` rows per bucket."""
     c = F.col(line_no) if isinstance(line_no, str) else line_no
     return F.floor(c / F.lit(width))

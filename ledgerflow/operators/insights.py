@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import exact_percent
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL, half_away_mean_sql
 from ledgerflow.operators.marts import category_names, successful
 from ledgerflow.schemas import MONEY, MONEY_SUM
@@ -100,10 +101,7 @@ def month_over_month_growth(monthly_mart: DataFrame) -> DataFrame:
                               F.col("total_amount_usd").alias("total_usd"))
     prev = monthly_mart.select((idx + 1).alias("_m"),
                                F.col("total_amount_usd").alias("prev_usd"))
-    growth = F.when(
-        F.col("prev_usd").isNotNull() & (F.col("prev_usd") != 0),
-        F.round((F.col("total_usd") - F.col("prev_usd")) * 100 / F.col("prev_usd"), 2),
-    )
+    growth = exact_percent(F.col("total_usd") - F.col("prev_usd"), F.col("prev_usd"))
     return cur.join(prev, "_m", "left").select(
         "txn_year", "txn_month", F.col("total_usd").cast(MONEY_SUM),
         F.col("prev_usd").cast(MONEY_SUM), growth.cast("decimal(12,2)").alias("growth_pct"))
@@ -115,8 +113,7 @@ def category_share_by_month(fact: DataFrame) -> DataFrame:
         F.sum("amount_usd").cast(MONEY_SUM).alias("total_usd"))
     month = F.sum("total_usd").over(Window.partitionBy("txn_year", "txn_month"))
     with_month = per_cat.withColumn("month_usd", month.cast(MONEY_SUM))
-    share = F.when(F.col("month_usd") != 0,
-                   F.round(F.col("total_usd") * 100 / F.col("month_usd"), 2))
+    share = exact_percent(F.col("total_usd"), F.col("month_usd"))
     return with_month.withColumn("share_pct", share.cast("decimal(12,2)"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import exact_mean, timestamp_literal
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL, half_away_mean_sql
 from ledgerflow.operators.ids import assign_dense_ids
+from ledgerflow.sources.store import ensure_checkpoint_dir
 from ledgerflow.schemas import MONEY, MONEY_SUM, MONTHLY_MART_SCHEMA
 from ledgerflow.sources.csv import read_csv_report, write_csv_report
 
@@ -81,19 +82,21 @@ def daily_spend_rows(fact: DataFrame, categories: DataFrame, run_ts: dt.datetime
 def daily_spend_by_category(fact: DataFrame, categories: DataFrame,
                             run_ts: dt.datetime) -> DataFrame:
     """The daily spend mart: successful rows per (date, category code), ids 1..n by date."""
-    mart = daily_spend_rows(fact, categories, run_ts)
-    # One bucket per calendar date: the offsets table is bounded by the calendar.
-    with_ids = assign_dense_ids(mart, F.unix_date("spend_date"), ["category_code"],
-                                few_buckets=True)
+    # Numbering reads the rows twice; stored once, they don't build the fact twice.
+    ensure_checkpoint_dir(fact.sparkSession)
+    mart = daily_spend_rows(fact, categories, run_ts).checkpoint()
+    with_ids = assign_dense_ids(mart, F.unix_date("spend_date"), ["category_code"])
     return with_ids.select("id", *mart.columns)
 
 
 def monthly_txn_volume(fact: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The monthly volume mart: successful rows per (year, month)."""
+    day = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("txn_date"))
     agg = successful(fact).groupBy("txn_year", "txn_month").agg(
         F.count(F.lit(1)).alias("total_txns"),
         F.sum("amount_usd").cast(MONEY_SUM).alias("total_amount_usd"),
-        F.count_distinct("txn_date").alias("_days"),
+        # Active days as a mask of the month's days, so only customers need a distinct count.
+        F.bit_count(F.bit_or(day)).alias("_days"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.count_if(F.col("txn_type") == "credit").alias("credit_txns"),
         F.count_if(F.col("txn_type") == "debit").alias("debit_txns"),

@@ -172,8 +172,14 @@ def shared_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three layers and six tables, created when absent; lists their columns."""
-    return _warehouse(spark, "setup").create_tables()
+    """The three layers and six tables, created when absent; lists their columns.
+
+    The dimensions and the daily mart start with what earlier runs left.
+    """
+    i = Inputs(spark, data_dir)
+    return _warehouse(spark, "setup").create_tables({
+        stages.DIM_CUSTOMER: i.raw("customer_dim"), stages.DIM_CATEGORY: i.raw("category_dim"),
+        stages.DAILY: i.raw("spend_history")})
 
 
 # ---- the fact ---------------------------------------------------------------
@@ -214,8 +220,8 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate after the transform; fails when the fact is empty."""
-    f = Inputs(spark, data_dir).fact()
-    quality.currency_breakdown(f)
+    f = _stored_fact(Inputs(spark, data_dir))
+    stages.store_currency_breakdown(_warehouse(spark, "breakdown"), f)
     return quality.enforce(quality.validate_transform(f), "validate_transform")
 
 
@@ -244,6 +250,11 @@ def with_category(spark: SparkSession, data_dir: str) -> DataFrame:
         "txn_id", "category_code", "category_name")
 
 
+def _stored_fact(i: Inputs) -> DataFrame:
+    """The fact, stored once for jobs that read it several times."""
+    return _warehouse(i.spark, "fact").replace("warehouse.fact_transactions", i.fact())
+
+
 # ---- marts and reports ----------------------------------------------------
 
 def _daily(i: Inputs) -> DataFrame:
@@ -254,6 +265,13 @@ def _monthly(i: Inputs) -> DataFrame:
     return marts.monthly_txn_volume(i.fact(), i.run_ts)
 
 
+def _stored_marts(i: Inputs, f: DataFrame) -> tuple[DataFrame, DataFrame]:
+    wh = _warehouse(i.spark, "marts")
+    return tuple(wh.replace_checked({
+        stages.DAILY: marts.daily_spend_by_category(f, i.categories(), i.run_ts),
+        stages.MONTHLY: marts.monthly_txn_volume(f, i.run_ts)}).values())
+
+
 def daily_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spend mart, replaced in one step and read back."""
     wh = _warehouse(spark, "daily")
@@ -275,7 +293,9 @@ def upsert_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     wh = _warehouse(spark, "upsert")
     wh.replace("mart.daily_spend_by_category", i.raw("spend_history"))
-    merged = dimensions.upsert_mart(wh.read("mart.daily_spend_by_category"), _daily(i), i.run_ts)
+    today = marts.daily_spend_rows(i.fact(), i.categories(), i.run_ts)
+    today = wh.replace("batch.daily_spend", today)
+    merged = dimensions.upsert_mart(wh.read("mart.daily_spend_by_category"), today, i.run_ts)
     return wh.replace("mart.daily_spend_by_category", merged)
 
 
@@ -301,7 +321,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate after analytics; fails when either mart is empty."""
     i = Inputs(spark, data_dir)
-    daily, monthly = _daily(i), _monthly(i)
+    daily, monthly = _stored_marts(i, _stored_fact(i))
     gate = quality.enforce(quality.validate_analytics(daily, monthly), "validate_analytics")
     quality.report_top_categories(daily)
     return gate
@@ -310,7 +330,8 @@ def validate_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both marts checked against the successful fact rows."""
     i = Inputs(spark, data_dir)
-    return quality.reconcile_marts(i.fact(), _daily(i), _monthly(i))
+    f = _stored_fact(i)
+    return quality.reconcile_marts(f, *_stored_marts(i, f))
 
 
 # ---- alerts -----------------------------------------------------------------
@@ -400,7 +421,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful transactions over three deviations above their category mean."""
-    return insights.amount_outliers(Inputs(spark, data_dir).fact())
+    return insights.amount_outliers(_stored_fact(Inputs(spark, data_dir)))
 
 
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:

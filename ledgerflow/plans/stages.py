@@ -31,11 +31,18 @@ MONTHLY = "mart.monthly_txn_volume"
 STORED_TABLES = [STAGING, DIM_CUSTOMER, DIM_CATEGORY, FACT, DAILY, MONTHLY]
 
 
+def store_currency_breakdown(wh: Warehouse, fact: DataFrame) -> DataFrame:
+    """Store the fact's rows per currency text, of which there may be any number."""
+    stored = wh.replace("monitor.currency_breakdown", quality.currency_breakdown(fact))
+    log.info("currencies in the fact: %d", stored.count())
+    return stored
+
+
 @dataclass
 class DailyBatch:
     """One day's run over landed ``inputs`` into the warehouse ``wh``.
 
-    ``export_dir`` receives the two CSV reports.
+    ``export_dir`` receives the two CSV reports; each run has its own.
     """
 
     inputs: Inputs
@@ -66,14 +73,15 @@ class DailyBatch:
         """Check inputs, stage the feed, upsert customers, gate on row counts."""
         i = self.inputs
         feeds.validate_files(self.spark, {n: i.path(n) for n in REQUIRED_FEEDS})
-        staged = self.wh.replace(STAGING, staging.stage_transactions(i.feed(), i.run_ts))
-        log.info("staged rows: %d", staged.count())
         batch = i.customer_batch()
         upserted = dimensions.load_customers(self.wh.read(DIM_CUSTOMER), batch, i.run_ts)
-        self.wh.replace(DIM_CUSTOMER, upserted)
-        log.info("customer records upserted: %d", batch.count())
-        gate = quality.validate_row_counts(self.wh.read(STAGING), self.wh.read(DIM_CUSTOMER))
-        return quality.enforce(gate, "validate_row_counts")
+        gates = []
+        stored = self.wh.replace_checked(
+            {STAGING: staging.stage_transactions(i.feed(), i.run_ts), DIM_CUSTOMER: upserted},
+            lambda staged, customers: gates.append(quality.enforce(
+                quality.validate_row_counts(staged, customers), "validate_row_counts")))
+        log.info("staged rows: %d, customer records upserted: %d", stored[STAGING].count(), batch.count())
+        return gates[0]
 
     def staged_feed(self) -> DataFrame:
         """The staging table in landing order, shaped like the landed feed."""
@@ -85,28 +93,32 @@ class DailyBatch:
 
     def transform(self) -> DataFrame:
         """Load rates, rebuild the fact from staging, report the audit, gate on size."""
-        self.wh.replace(FACT, self.build_fact())
+        gates = []
+        fact = self.wh.replace_checked(
+            {FACT: self.build_fact()}, lambda rows: gates.append(quality.enforce(
+                quality.validate_transform(rows), "validate_transform")))[FACT]
         audit = transform_audit(self.staged_feed()).first()
         log.info("transform audit: %s", audit.asDict())
-        fact = self.wh.read(FACT)
-        log.info("currency breakdown: %s",
-                 [r.asDict() for r in quality.currency_breakdown(fact).collect()])
-        return quality.enforce(quality.validate_transform(fact), "validate_transform")
+        store_currency_breakdown(self.wh, fact)
+        return gates[0]
 
     def analytics(self) -> DataFrame:
         """Rebuild both marts, export both reports, gate on mart sizes."""
         i = self.inputs
         fact, categories = self.wh.read(FACT), self.wh.read(DIM_CATEGORY)
-        self.wh.replace(DAILY, marts.daily_spend_by_category(fact, categories, i.run_ts))
-        self.wh.replace(MONTHLY, marts.monthly_txn_volume(fact, i.run_ts))
-        daily, monthly = self.wh.read(DAILY), self.wh.read(MONTHLY)
+        gates = []
+        stored = self.wh.replace_checked(
+            {DAILY: marts.daily_spend_by_category(fact, categories, i.run_ts),
+             MONTHLY: marts.monthly_txn_volume(fact, i.run_ts)},
+            lambda *rows: gates.append(quality.enforce(quality.validate_analytics(*rows),
+                                                       "validate_analytics")))
+        daily, monthly = stored[DAILY], stored[MONTHLY]
         marts.export_monthly_volume_report(self.spark, monthly,
                                            f"{self.export_dir}/monthly_volume_report.csv")
         marts.export_top_categories_report(self.spark, daily,
                                            f"{self.export_dir}/top_categories_report.csv")
-        gate = quality.validate_analytics(daily, monthly)
         quality.report_top_categories(daily)
-        return quality.enforce(gate, "validate_analytics")
+        return gates[0]
 
     def alerts(self) -> DataFrame:
         """Evaluate the three rules with their evidence; never fails the run."""

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
 
 from ledgerflow.functions import blank_if_null, parse_amount
 from ledgerflow.schemas import CUSTOMER_FIELDS, TXN_FIELDS
@@ -29,19 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has cores.
-
-    A feed delivered as one unsplittable file would otherwise be parsed by a
-    single task.  Large feeds already scan as many splits and are left as
-    they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_transaction_feed(feed: DataFrame) -> DataFrame:
     """line_no and the 11 business columns, by name, text untouched, null as ''."""
     return feed.select(
@@ -111,7 +99,7 @@ def dataset_presence(spark: SparkSession, inputs: dict[str, str]) -> DataFrame:
     for name, path in inputs.items():
         try:
             present = not spark.read.parquet(path).limit(1).isEmpty()
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):  # absent, zero bytes long or no Parquet
             present = False
         rows.append((name, present))
     return spark.createDataFrame(rows, "dataset string, present boolean")

@@ -1,8 +1,8 @@
 """A versioned table store on plain Parquet with one-step replacement.
 
 Each table lives in ``<root>/<layer>/<table>/`` as numbered version folders.
-A replacement writes a new version folder; Spark's job commit writes the
-folder's ``_SUCCESS`` marker last, and readers always pick the newest version
+A replacement writes a new version folder, checks it, and writes the folder's
+``_SUCCESS`` marker last, and readers always pick the newest version
 that has one.  So a failed or interrupted write is never visible, readers keep
 seeing the previous rows whole, and the switch happens in one file creation.
 New rows may be computed from the table's own current version.
@@ -12,7 +12,9 @@ One writer per table is assumed, as in a scheduled batch.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,15 @@ _MARKER = "_SUCCESS"
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for job output.
 
-    ``spark.checkpoint.dir`` is preferred; the SQL warehouse folder is the
-    fallback.  Neither is a machine-local temporary folder on a cluster.
+    That is ``spark.checkpoint.dir``.  Only a session on one machine may leave it
+    unset and use its SQL warehouse folder, which needn't be shared there.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -44,12 +48,10 @@ def new_run_root(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder; name one under the warehouse only when unset."""
+    """Use the session's checkpoint folder; name one under the work root only when unset."""
     if not spark.sparkContext.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        root = configured or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-                              + "/ledgerflow/checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(configured or work_root(spark) + "/ledgerflow/checkpoints")
 
 
 class FileSystem:
@@ -73,6 +75,27 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def is_dir(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+    def touch(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.create(p).close()
+
+    def delete_own(self, path: str) -> None:
+        """Delete a folder that the caller made itself in this run."""
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
+    def move_only_part(self, folder: str, path: str) -> None:
+        """Give the one part file in a folder that the caller just wrote the name ``path``."""
+        fs, p = self._fs(folder)
+        (part,) = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
+        if self.exists(path) or not fs.rename(part, self._jvm.org.apache.hadoop.fs.Path(path)):
+            raise FileExistsError(f"{path} can't be written; is there one already?")
+        self.delete_own(folder)
+
     def mkdirs(self, path: str) -> None:
         fs, p = self._fs(path)
         fs.mkdirs(p)
@@ -113,24 +136,53 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows in one step and return the stored rows.
+        """Replace the table's rows in one step and return the stored rows."""
+        return self.replace_checked({table: rows})[table]
 
-        Rows are conformed to the table's declared schema first, so a value
-        that does not fit fails the write and the previous version stays.
+    def replace_checked(self, tables: dict[str, DataFrame],
+                        check: Callable[..., None] = lambda *rows: None) -> dict[str, DataFrame]:
+        """Replace several tables once all are written and ``check`` accepts their stored rows.
+
+        Rows are conformed to each table's declared schema first.  ``check`` gets the
+        tables' new rows in order and raises to refuse them.  After any failure every
+        table keeps its previous version, and the new ones are deleted.
+        """
+        made: dict[str, str] = {}
+        try:
+            for table, rows in tables.items():
+                rows = conform(rows, table) if table in TABLES else rows
+                versions = self._versions(table)
+                last = int(versions[-1][len(_VERSION_PREFIX):].split("-")[0]) if versions else 0
+                target = f"{self.table_dir(table)}/{_VERSION_PREFIX}{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+                made[table] = target
+                # The marker that makes a version visible is written below, not by the job.
+                (rows.write.mode("errorifexists")
+                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target))
+            stored = {table: self.spark.read.parquet(path) for table, path in made.items()}
+            check(*stored.values())
+        except BaseException:
+            for path in made.values():
+                self._files.delete_own(path)
+            raise
+        for path in made.values():
+            self._files.touch(f"{path}/{_MARKER}")
+        return stored
+
+    def name_tables(self) -> None:
+        """Let SQL read each stored table under its own name, such as fact_transactions."""
+        for table in TABLES:
+            if self.exists(table):
+                self.read(table).createOrReplaceTempView(table.split(".", 1)[1])
+
+    def create_tables(self, first_rows: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Create the three layers and six tables when absent; list their columns.
+
+        A table that ``first_rows`` names starts with those rows, others start empty.
         """
-        rows = conform(rows, table) if table in TABLES else rows
-        versions = self._versions(table)
-        last = int(versions[-1][len(_VERSION_PREFIX):]) if versions else 0
-        target = f"{self.table_dir(table)}/{_VERSION_PREFIX}{last + 1:08d}"
-        rows.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
-
-    def create_tables(self) -> DataFrame:
-        """Create the three layers and six tables when absent; list their columns."""
         for table, schema in TABLES.items():
             self._files.mkdirs(self.table_dir(table))
             if not self.exists(table):
-                self.replace(table, self.spark.createDataFrame([], schema))
+                self.replace(table, (first_rows or {}).get(table, self.spark.createDataFrame([], schema)))
         rows = []
         for table, schema in TABLES.items():
             defaults = TABLE_DEFAULTS.get(table, {})

@@ -1,6 +1,5 @@
 """The CSV dialect, input presence checks and gates that stop the run."""
 
-import glob
 
 import pytest
 from pyspark.sql import types as T
@@ -39,7 +38,7 @@ def test_report_round_trip(spark, tmp_path):
     rows = spark.createDataFrame([("", None, 1), ("A,B", 'say "hi"', 2), (" pad ", "x", 3)], schema)
     out = str(tmp_path / "report.csv")
     write_csv_report(rows, out, ["n"])
-    text = open(glob.glob(out + "/part-*")[0], newline="").read()
+    text = open(out, newline="").read()
     assert text.startswith("code,name,n\r\n") and '"A,B","say ""hi""",2\r\n' in text
     back = read_csv_report(spark, out, schema).orderBy("n").collect()
     assert [tuple(r) for r in back] == [("", None, 1), ("A,B", 'say "hi"', 2), (" pad ", "x", 3)]
