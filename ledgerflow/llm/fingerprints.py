@@ -54,36 +54,45 @@ def text_fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
     return low[:, ::2] << 4 | low[:, 1::2]
 
 
-def fingerprint_texts(docs: DataFrame, columns: dict[str, str], shingle: int = SHINGLE) -> DataFrame:
-    """The documents with a fingerprint of each text column.
+def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The estimated share of common shingles of fingerprints (texts, bytes), from 0 to 1.
 
-    ``columns`` names the binary column that each text column's fingerprint goes
-    to; such columns are added or replaced.  A text with fewer words than a
-    shingle is one shingle; null and empty texts have a fingerprint of zeros.
+    Texts without words are like each other and like no other text.
+    """
+    other = left ^ right
+    same = ((other >> 4 == 0).sum(axis=1) + (other & 15 == 0).sum(axis=1)) / BINS
+    chance = 2.0**-BITS
+    found = np.clip((same - chance) / (1 - chance), 0, 1)
+    bare = ~left.any(axis=1), ~right.any(axis=1)
+    return np.where(bare[0] | bare[1], (bare[0] & bare[1]).astype(float), found)
+
+
+def fingerprint_texts(docs: DataFrame, columns: dict[str, str], near: dict[str, tuple[str, str]] | None = None,
+                      shingle: int = SHINGLE) -> DataFrame:
+    """The documents with a fingerprint of each text column, and the likeness of some of them.
+
+    ``columns`` names the binary column that each text column's fingerprint goes to,
+    and ``near`` the two text columns that each column of likeness compares.  All
+    these columns are added or replaced.  A text with fewer words than a shingle is
+    one shingle; null and empty texts have a fingerprint of zeros.
     """
-    docs = docs.drop(*columns.values()).withColumns({c: F.col(c).cast("string") for c in columns})
+    near = near or {}
+    docs = docs.drop(*columns.values(), *near).withColumns({c: F.col(c).cast("string") for c in columns})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, next(iter(columns))):
-            found = [pa.array([x.tobytes() for x in text_fingerprints(batch[c], shingle)], pa.binary())
-                     for c in columns]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found],
-                                             [*batch.schema.names, *columns.values()])
+            found = {c: text_fingerprints(batch[c], shingle) for c in columns}
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *(pa.array([x.tobytes() for x in f], pa.binary()) for f in found.values()),
+                 *(pa.array(estimate(found[a], found[b])) for a, b in near.values())],
+                [*batch.schema.names, *columns.values(), *near])
 
     return docs.mapInArrow(run, T.StructType(
-        [*docs.schema.fields, *(T.StructField(c, T.BinaryType()) for c in columns.values())]))
+        [*docs.schema.fields, *(T.StructField(c, T.BinaryType()) for c in columns.values()),
+         *(T.StructField(c, T.DoubleType()) for c in near)]))
 
 
 @F.pandas_udf(T.DoubleType())
 def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    """The estimated share of common shingles of two fingerprints, from 0 to 1.
-
-    Texts without words are like each other and like no other text.
-    """
-    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (left, right))
-    other = a ^ b
-    same = ((other >> 4 == 0).sum(axis=1) + (other & 15 == 0).sum(axis=1)) / BINS
-    chance = 2.0**-BITS
-    found = np.clip((same - chance) / (1 - chance), 0, 1)
-    bare = ~a.any(axis=1), ~b.any(axis=1)
-    return pd.Series(np.where(bare[0] | bare[1], (bare[0] & bare[1]).astype(float), found))
+    """The estimated share of common shingles of two stored fingerprints, from 0 to 1."""
+    return pd.Series(estimate(*(np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (left, right))))

@@ -173,9 +173,11 @@ def test_fingerprints_estimate_the_share_of_common_shingles(spark, none):
     words = [str(draw.random()) for _ in range(900)]
     texts = [(" ".join(words[:600]), " ".join(words[k:k + 600])) for k in range(0, 301, 50)]
     texts += [("", None), ("", "a"), ("a b", "a  b")]
-    pairs = fingerprint_texts(spark.createDataFrame(texts, "a string, b string"), {"a": "x", "b": "y"})
+    pairs = fingerprint_texts(spark.createDataFrame(texts, "a string, b string"), {"a": "x", "b": "y"},
+                              {"same_pass": ("a", "b")})
     for row in pairs.withColumn("near", likeness("x", "y")).collect():
         a, b = ({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in ((row.a or "").split(), (row.b or "").split()))
+        assert row.near == row.same_pass
         assert abs(row.near - len(a & b) / len(a | b)) < 0.12
     assert fingerprint_texts(none, {"text": "found"}).count() == 0
 
