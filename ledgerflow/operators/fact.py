@@ -12,6 +12,7 @@ in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,8 +120,8 @@ def transform_transactions(enriched: DataFrame, run_ts: dt.datetime) -> DataFram
     return fact_rows(_merge(enriched, with_attributes=True), run_ts)
 
 
-def fact_rows(merged: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Fact columns from merged deliveries, failing on a blank id or an over-long text."""
+def fact_rows(merged: DataFrame, run_ts: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """Fact columns, and those to keep, from merged deliveries; fails on a blank id or an over-long text."""
     flat = merged.select(
         "txn_id", "first_valid_line",
         *[F.col(f"_first.{dst}").alias(dst) for _, dst in _FIRST_ROW_TEXT],
@@ -128,7 +129,7 @@ def fact_rows(merged: DataFrame, run_ts: dt.datetime) -> DataFrame:
         to_cents(F.col("_first.amount_value")).alias("amount_original"),
         F.col("_last.amount_usd").alias("amount_usd"),
         F.col("_last.is_large_txn").alias("is_large_txn"),
-        "is_duplicate",
+        "is_duplicate", *keep,
     ).withColumn("txn_weekday", weekday_name("txn_date"))
     return flat.filter(load_rules()).select(
         "txn_id", "account_id", "customer_id",
@@ -136,7 +137,7 @@ def fact_rows(merged: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "amount_original", "currency", "amount_usd",
         "txn_type", "merchant_name", "category_code", "status", "channel",
         "is_large_txn", "is_duplicate",
-        timestamp_literal(run_ts).alias("created_at"),
+        timestamp_literal(run_ts).alias("created_at"), *keep,
     )
 
 

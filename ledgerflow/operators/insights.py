@@ -214,6 +214,33 @@ def currency_exposure_by_month(fact: DataFrame) -> DataFrame:
                   F.round(F.col("usd_total") / F.col("original_total"), 6))
     return agg.withColumn("effective_rate", rate.cast("decimal(18,6)"))
 
+
+def suspected_double_charges(fact: DataFrame) -> DataFrame:
+    """Equal successful debits of one account, day and merchant under different txn_ids."""
+    return (
+        successful(fact).filter((F.col("txn_type") == "debit") & (F.col("amount_usd") > 0))
+        .groupBy("account_id", "txn_date", "merchant_name", "currency", "amount_usd")
+        .agg(F.count(F.lit(1)).alias("charges"), F.sort_array(F.collect_list("txn_id")).alias("txn_ids"))
+        .filter("charges > 1")
+        .withColumn("excess_usd", (F.col("amount_usd") * (F.col("charges") - 1)).cast(MONEY_SUM)))
+
+
+def customer_retention_cohorts(fact: DataFrame) -> DataFrame:
+    """Per month of first successful transaction and months since: active customers and spend."""
+    months = successful(fact).groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
+        F.sum("amount_usd").alias("usd"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    cells = months.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("usd").cast(MONEY_SUM).alias("total_usd"))
+    # Everyone of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention"), "total_usd")
+
+
 # Reference SQL (DuckDB) for the checks in tests/, over the landed views.
 _OK = "FROM fact WHERE status = 'success'"
 
@@ -347,3 +374,20 @@ SELECT *, CASE WHEN original_total <> 0 THEN CAST(round(usd_total / original_tot
   AS DECIMAL(18,6)) END AS effective_rate
 FROM a
 """
+
+SUSPECTED_DOUBLE_CHARGES_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT account_id, txn_date, merchant_name, currency, amount_usd, count(*) AS charges,
+  list(txn_id ORDER BY txn_id) AS txn_ids, CAST(amount_usd * (count(*) - 1) AS DECIMAL(25,2)) AS excess_usd
+FROM fact WHERE status = 'success' AND txn_type = 'debit' AND amount_usd > 0
+GROUP BY account_id, txn_date, merchant_name, currency, amount_usd HAVING count(*) > 1
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""WITH {MODEL_CTES_SQL},
+ok AS (SELECT *, min(txn_date) OVER (PARTITION BY customer_id) AS joined FROM fact WHERE status = 'success'),
+sizes AS (SELECT date_trunc('month', joined) AS month, count(DISTINCT customer_id) AS n FROM ok GROUP BY 1)
+SELECT CAST(month AS DATE) AS cohort_month,
+  CAST(date_diff('month', month, date_trunc('month', txn_date)) AS INTEGER) AS months_since,
+  any_value(n) AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+  count(DISTINCT customer_id) / any_value(n) AS retention, CAST(sum(amount_usd) AS DECIMAL(25,2)) AS total_usd
+FROM ok JOIN sizes ON month = date_trunc('month', joined) GROUP BY month, months_since
+"""

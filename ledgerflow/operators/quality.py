@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions import parse_date
 from ledgerflow.operators.fact_sql import MODEL_CTES_SQL
@@ -155,6 +156,21 @@ def late_arrival_report(raw_feed: DataFrame) -> DataFrame:
     )
 
 
+def profile_table(name: str, rows: DataFrame) -> DataFrame:
+    """Per column of a table: its rows, the missing values and about how many distinct ones."""
+    def column(f: T.StructField) -> Column:
+        c = F.col(f.name)
+        missing = c.isNull() | (c == "") if isinstance(f.dataType, T.StringType) else c.isNull()
+        # The sketch skips empty text, so every value gets a first character.
+        value = F.concat(F.lit("="), c.cast("string"))
+        return F.struct(F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                        F.count_if(missing).alias("missing_count"),
+                        F.hll_sketch_estimate(F.hll_sketch_agg(value, 14)).cast("double").alias("distinct_count"))
+
+    profile = rows.agg(F.array(*[column(f) for f in rows.schema.fields]).alias("columns"))
+    return profile.select(F.lit(name).alias("table_name"), F.explode("columns").alias("c")).select("table_name", "c.*")
+
+
 # Reference SQL (DuckDB) for the checks in tests/, over the landed views.
 FACT_PROFILE_SQL = f"""WITH {MODEL_CTES_SQL}
 SELECT count(*) AS total, count(*) FILTER (WHERE is_large_txn) AS large,

@@ -9,12 +9,13 @@ stored, read back.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import alerts, dimensions, fact as fact_ops, insights, marts
-from ledgerflow.operators import quality, sketches, staging
+from ledgerflow.operators import history, quality, sketches, staging
 from ledgerflow.plans import stages
 from ledgerflow.plans.inputs import INPUT_TABLES, REQUIRED_FEEDS, Inputs
 from ledgerflow.sources import feeds
@@ -462,6 +463,37 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model(Inputs(spark, data_dir).fact())
 
 
+def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that were probably charged twice under different transaction ids."""
+    return insights.suspected_double_charges(Inputs(spark, data_dir).fact())
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month stay active, and what they spend."""
+    return insights.customer_retention_cohorts(Inputs(spark, data_dir).fact())
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected deliveries changed each month's spend after it closed."""
+    i = Inputs(spark, data_dir)
+    feed = feeds.read_transaction_feed(i.raw("txn_feed"), "received_at")
+    return history.month_close_restatement(fact_ops.enrich(feed, i.rates()), i.run_ts)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's attributes, as stored."""
+    i = Inputs(spark, data_dir)
+    batch = feeds.read_customer_feed(i.raw("customer_feed"), "received_at")
+    return _warehouse(spark, "history").replace(
+        "warehouse.customer_history", history.customer_history(i.raw("customer_dim"), batch))
+
+
+def customer_as_of_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with the customer attributes that were valid on its date."""
+    return history.customer_as_of_transaction(
+        _stored_fact(Inputs(spark, data_dir)), customer_history(spark, data_dir))
+
+
 # ---- stages -----------------------------------------------------------------
 
 def _batch(spark: SparkSession, data_dir: str, purpose: str) -> stages.DailyBatch:
@@ -541,3 +573,20 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     if b.wh.current_version(stages.STAGING) != kept:
         raise RuntimeError("a failed write became visible")
     return b.wh.read(stages.STAGING)
+
+
+def profile_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing and distinct values of every stored column after the daily run."""
+    b = _batch(spark, data_dir, "profile")
+    b.run_all()
+    profiles = [quality.profile_table(name, spark.table(name)) for name in b.wh.name_tables()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def restore_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key check of an earlier run's tables, of which those that pass are loaded."""
+    i, wh = Inputs(spark, data_dir), _warehouse(spark, "restore")
+    report = wh.restore({stages.DIM_CUSTOMER: i.raw("customer_dim"), stages.DIM_CATEGORY: i.raw("category_dim"),
+                         stages.DAILY: i.raw("spend_history")})
+    wh.name_tables()
+    return report

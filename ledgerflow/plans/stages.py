@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import alerts, dimensions, marts, quality, staging
 from ledgerflow.operators.fact import enrich, transform_audit, transform_transactions
-from ledgerflow.plans.inputs import REQUIRED_FEEDS, Inputs
+from ledgerflow.plans.inputs import Inputs
 from ledgerflow.schemas import TXN_FIELDS
 from ledgerflow.sources import feeds
 from ledgerflow.sources.store import Warehouse
@@ -72,7 +72,7 @@ class DailyBatch:
     def ingest(self) -> DataFrame:
         """Check inputs, stage the feed, upsert customers, gate on row counts."""
         i = self.inputs
-        feeds.validate_files(self.spark, {n: i.path(n) for n in REQUIRED_FEEDS})
+        i.check()
         batch = i.customer_batch()
         upserted = dimensions.load_customers(self.wh.read(DIM_CUSTOMER), batch, i.run_ts)
         gates = []

@@ -148,3 +148,13 @@ TABLE_DEFAULTS = {
     "mart.daily_spend_by_category": {"updated_at": "current_timestamp"},
     "mart.monthly_txn_volume": {"updated_at": "current_timestamp"},
 }
+
+# Keys of the tables that may be restored from an earlier run.
+TABLE_KEYS = {
+    "warehouse.dim_customer": [["customer_id"]],
+    "warehouse.dim_category": [["category_id"], ["category_code"]],
+    "mart.daily_spend_by_category": [["id"], ["spend_date", "category_code"]],
+}
+
+# Key columns that every row must fill.
+REQUIRED_IDS = ["customer_id", "category_id", "id"]

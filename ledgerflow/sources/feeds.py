@@ -8,6 +8,7 @@ read.  Null text is read as '' (what a CSV reader gives for an empty field).
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +31,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_transaction_feed(feed: DataFrame) -> DataFrame:
-    """line_no and the 11 business columns, by name, text untouched, null as ''."""
+def read_transaction_feed(feed: DataFrame, *more: str) -> DataFrame:
+    """line_no, the 11 business columns and ``more``, by name, text untouched, null as ''."""
     return feed.select(
         F.col("line_no").cast("bigint").alias("line_no"),
-        *[blank_if_null(F.col(c).cast("string")).alias(c) for c in TXN_FIELDS],
+        *[blank_if_null(F.col(c).cast("string")).alias(c) for c in TXN_FIELDS], *more,
     )
 
 
-def read_customer_feed(feed: DataFrame) -> DataFrame:
-    """line_no, customer_id and the six attributes, by name, null as ''."""
+def read_customer_feed(feed: DataFrame, *more: str) -> DataFrame:
+    """line_no, customer_id, the six attributes and ``more``, by name, null as ''."""
     return feed.select(
         F.col("line_no").cast("bigint").alias("line_no"),
         *[blank_if_null(F.col(c).cast("string")).alias(c)
-          for c in ["customer_id", *CUSTOMER_FIELDS]],
+          for c in ["customer_id", *CUSTOMER_FIELDS]], *more,
     )
 
 
@@ -88,18 +89,20 @@ def fx_rate_conflicts(fx_feed: DataFrame) -> DataFrame:
     )
 
 
-def dataset_presence(spark: SparkSession, inputs: dict[str, str]) -> DataFrame:
+def dataset_presence(spark: SparkSession, inputs: dict[str, str],
+                     read: Callable[[str], DataFrame] | None = None) -> DataFrame:
     """(dataset, present) for each required input path.
 
     An input is present when it can be read and holds at least one row; an
     empty or header-only input counts as missing.  Only one row per input is
-    ever read.
+    ever read.  Inputs are Parquet tables unless ``read`` opens them otherwise.
     """
+    read = read or spark.read.parquet
     rows = []
     for name, path in inputs.items():
         try:
-            present = not spark.read.parquet(path).limit(1).isEmpty()
-        except (PySparkException, Py4JJavaError):  # absent, zero bytes long or no Parquet
+            present = not read(path).limit(1).isEmpty()
+        except (PySparkException, Py4JJavaError):  # absent, zero bytes long or of another kind
             present = False
         rows.append((name, present))
     return spark.createDataFrame(rows, "dataset string, present boolean")
@@ -109,9 +112,10 @@ class MissingInputError(RuntimeError):
     """Raised when required inputs are absent; names every missing one."""
 
 
-def validate_files(spark: SparkSession, inputs: dict[str, str]) -> DataFrame:
+def validate_files(spark: SparkSession, inputs: dict[str, str],
+                   read: Callable[[str], DataFrame] | None = None) -> DataFrame:
     """Check every required input and fail naming all that are missing."""
-    presence = dataset_presence(spark, inputs)
+    presence = dataset_presence(spark, inputs, read)
     missing = [r["dataset"] for r in presence.collect() if not r["present"]]
     if missing:
         log.error("missing inputs: %s", ", ".join(missing))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.schemas import TABLE_DEFAULTS, TABLES
+from ledgerflow.schemas import REQUIRED_IDS, TABLE_DEFAULTS, TABLE_KEYS, TABLES
 
 _VERSION_PREFIX = "version-"
 _MARKER = "_SUCCESS"
@@ -168,11 +168,33 @@ class Warehouse:
             self._files.touch(f"{path}/{_MARKER}")
         return stored
 
-    def name_tables(self) -> None:
-        """Let SQL read each stored table under its own name, such as fact_transactions."""
-        for table in TABLES:
-            if self.exists(table):
-                self.read(table).createOrReplaceTempView(table.split(".", 1)[1])
+    def name_tables(self) -> list[str]:
+        """Let SQL read each stored table by layer and name, such as mart.monthly_txn_volume.
+
+        The names last as long as the session's catalog.  A later session with another
+        one calls this again over the same root.
+        """
+        named = [table for table in TABLES if self.exists(table)]
+        for table in named:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+            path = self.current_version(table).replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
+        return named
+
+    def restore(self, tables: dict[str, DataFrame]) -> DataFrame:
+        """Replace each table whose keys hold; one with a broken key keeps its stored rows.
+
+        Returns (table_name, key_columns, row_count, violating_rows, loaded), a row per key.
+        """
+        report = []
+        for table, rows in tables.items():
+            found = [(table, ",".join(key), *key_violations(rows, key).first()) for key in TABLE_KEYS[table]]
+            loaded = not any(violating for *_, violating in found)
+            if loaded:
+                self.replace(table, rows)
+            report += [(*row, loaded) for row in found]
+        return self.spark.createDataFrame(report, "table_name string, key_columns string, row_count long, "
+                                                  "violating_rows long, loaded boolean")
 
     def create_tables(self, first_rows: dict[str, DataFrame] | None = None) -> DataFrame:
         """Create the three layers and six tables when absent; list their columns.
@@ -208,3 +230,18 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             c = F.lit(None)
         cols.append(c.cast(f.dataType).alias(f.name))
     return rows.select(*cols)
+
+
+def key_violations(rows: DataFrame, key: list[str]) -> DataFrame:
+    """(row_count, violating_rows): rows whose key another row has, too, or whose id is null.
+
+    A null in a key of other columns is allowed and equals nothing.
+    """
+    whole = F.lit(True)
+    for c in key:
+        whole = whole & F.col(c).isNotNull()
+    required = key[0] in REQUIRED_IDS
+    return rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.when(whole, F.col("n") > 1).otherwise(F.lit(required)), F.col("n"))),
+                   F.lit(0)).alias("violating_rows"))

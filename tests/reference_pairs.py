@@ -63,6 +63,11 @@ PAIRS = [
     ("customer_spend_summary", "insights", "CUSTOMER_SPEND_SUMMARY_SQL"),
     ("spend_by_account_type", "insights", "SPEND_BY_ACCOUNT_TYPE_SQL"),
     ("currency_exposure_by_month", "insights", "CURRENCY_EXPOSURE_BY_MONTH_SQL"),
+    ("suspected_double_charges", "insights", "SUSPECTED_DOUBLE_CHARGES_SQL"),
+    ("customer_retention_cohorts", "insights", "CUSTOMER_RETENTION_COHORTS_SQL"),
+    ("month_close_restatement", "history", "MONTH_CLOSE_RESTATEMENT_SQL"),
+    ("customer_history", "history", "CUSTOMER_HISTORY_SQL"),
+    ("customer_as_of_transaction", "history", "CUSTOMER_AS_OF_TRANSACTION_SQL"),
     ("stream_stage_transactions", "staging", "STAGE_TRANSACTIONS_SQL"),
     ("stream_fact_upsert", "fact", "TRANSFORM_TRANSACTIONS_SQL"),
     ("stream_customer_upsert", "dimensions", "LOAD_CUSTOMERS_SQL"),
