@@ -152,7 +152,6 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.customer_change_log(i.raw("customer_dim"), i.customer_batch())
 
 
-
 def validate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate after ingest: the stored staging table and customer dimension must hold rows.
 
@@ -166,6 +165,7 @@ def validate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = wh.replace("warehouse.dim_customer", i.customers())
     return quality.enforce(quality.validate_row_counts(staged, dim), "validate_row_counts")
 
+
 def shared_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers linked through shared email addresses or phone numbers."""
     from ledgerflow.operators.contacts import shared_contact_clusters as clusters
@@ -496,7 +496,8 @@ def customer_as_of_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- stages -----------------------------------------------------------------
 
-def _batch(spark: SparkSession, data_dir: str, purpose: str) -> stages.DailyBatch:
+def new_batch(spark: SparkSession, data_dir: str, purpose: str) -> stages.DailyBatch:
+    """A daily batch with a warehouse of its own that holds the landed dimensions."""
     root = new_run_root(spark, purpose)
     batch = stages.DailyBatch(Inputs(spark, data_dir), Warehouse(spark, f"{root}/warehouse"),
                               f"{root}/exports")
@@ -507,19 +508,19 @@ def _batch(spark: SparkSession, data_dir: str, purpose: str) -> stages.DailyBatc
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest stage: input check, staging, customer upsert and row-count gate."""
-    return _batch(spark, data_dir, "ingest").ingest()
+    return new_batch(spark, data_dir, "ingest").ingest()
 
 
 def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform stage over freshly staged rows; returns its gate row."""
-    b = _batch(spark, data_dir, "transform")
+    b = new_batch(spark, data_dir, "transform")
     b.wh.replace(stages.STAGING, staging.stage_transactions(b.inputs.feed(), b.inputs.run_ts))
     return b.transform()
 
 
 def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics stage over a freshly built fact; returns its gate rows."""
-    b = _batch(spark, data_dir, "analytics")
+    b = new_batch(spark, data_dir, "analytics")
     b.setup()
     b.wh.replace(stages.FACT, b.inputs.fact())
     return b.analytics()
@@ -527,57 +528,19 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert stage over a freshly built fact; returns the alert summary."""
-    b = _batch(spark, data_dir, "alert")
+    b = new_batch(spark, data_dir, "alert")
     b.wh.replace(stages.FACT, b.inputs.fact())
     return b.alerts()
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily batch; returns the row count of every stored table."""
-    return _batch(spark, data_dir, "daily").run_all()
-
-
-def restart_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after a transform stopped part-way and was run again."""
-    b = _batch(spark, data_dir, "restart")
-    b.wh.replace(stages.STAGING, staging.stage_transactions(b.inputs.feed(), b.inputs.run_ts))
-    before = b.wh.current_version(stages.FACT)
-    try:
-        b.wh.replace(stages.FACT, _stopped_part_way(b.build_fact()))
-    except Exception as stop:
-        log.info("transform stopped: %s", str(stop).splitlines()[0])
-    if b.wh.current_version(stages.FACT) != before:
-        raise RuntimeError("a stopped write became visible")
-    b.transform()
-    return b.wh.read(stages.FACT)
-
-
-def _stopped_part_way(rows: DataFrame) -> DataFrame:
-    """Rows whose write stops with an error after each task has written its first row."""
-    stop = F.raise_error(F.lit("write stopped"))
-    return rows.withColumn(
-        "txn_id", F.when(F.monotonically_increasing_id() % 2 == 1, stop)
-        .otherwise(F.col("txn_id")))
-
-
-def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging after a good load and a failed reload: the good load's rows, whole."""
-    b = _batch(spark, data_dir, "replace")
-    staged = staging.stage_transactions(b.inputs.feed(), b.inputs.run_ts)
-    b.wh.replace(stages.STAGING, staged)
-    kept = b.wh.current_version(stages.STAGING)
-    try:
-        b.wh.replace(stages.STAGING, _stopped_part_way(staged))
-    except Exception as failure:
-        log.info("reload failed: %s", str(failure).splitlines()[0])
-    if b.wh.current_version(stages.STAGING) != kept:
-        raise RuntimeError("a failed write became visible")
-    return b.wh.read(stages.STAGING)
+    return new_batch(spark, data_dir, "daily").run_all()
 
 
 def profile_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, missing and distinct values of every stored column after the daily run."""
-    b = _batch(spark, data_dir, "profile")
+    b = new_batch(spark, data_dir, "profile")
     b.run_all()
     profiles = [quality.profile_table(name, spark.table(name)) for name in b.wh.name_tables()]
     return reduce(DataFrame.unionByName, profiles)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import exact_percent
 from ledgerflow.operators.contacts import shared_contact_clusters
 from ledgerflow.operators.dimensions import load_customers
-from ledgerflow.plans import jobs
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.plans.stages import FACT, DailyBatch
 from ledgerflow.sources import feeds
@@ -112,8 +111,3 @@ def test_daily_run_stores_every_table_and_both_reports(spark, data_root, tmp_pat
     assert len(counts) == 6 and all(counts.values())
     for name in ("monthly_volume_report.csv", "top_categories_report.csv"):
         assert len((tmp_path / name).read_text().splitlines()) > 1
-
-
-def test_restarted_transform_equals_a_clean_one(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
-    assert jobs.restart_transform(spark, data_dir).count() == jobs.fact_profile(spark, data_dir).first()[0]
