@@ -12,7 +12,6 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import alerts, dimensions, fact as fact_ops, insights, marts
 from ledgerflow.operators import history, quality, sketches, staging
