@@ -44,7 +44,7 @@ def test_refused_fact_keeps_the_stored_one(spark, data_root, tmp_path):
         batch.transform()
     assert batch.wh.read(FACT).count() == before > 0
     batch.wh.name_tables()
-    assert spark.sql("select count(*) from fact_transactions").first()[0] == before
+    assert spark.sql("select count(*) from warehouse.fact_transactions").first()[0] == before
 
 
 def test_long_text_fails_even_if_a_later_record_replaces_it(spark):
