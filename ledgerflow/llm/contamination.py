@@ -1,11 +1,11 @@
 """Benchmark items that training documents contain, also when edited.
 
-Each item gives seeds: short word runs, of which the one that is rarest in the
-corpus is kept in every stretch of the item, so that edits in one place leave
-seeds elsewhere.  A document that has a seed is aligned with the item around that
-place by the Smith-Waterman recurrence over words, and the best local alignment
-is the score.  Rarity is a rank within the item, never a cut-off: an item that
-leaked into every document keeps its seeds.
+Every run of two words of an item is a seed.  A copy in which words were replaced
+or left out, and that still reaches a score of 0.4, has two such neighbours left
+wherever the edits are.  A document that has a seed is aligned with the item around
+that place by the Smith-Waterman recurrence over words, and the best local alignment
+is the score.  Places that have too few of the item's words to reach the score, in
+whatever order, need no alignment.
 
 Items are a query set.  They are taken in blocks of bounded size, and only one
 block is sent to the tasks at a time.
@@ -26,10 +26,10 @@ from ledgerflow.llm.words import LOWER_ASCII, NOT_ALNUM, Words, steps
 
 #: Characters of items that are sent to every task at a time.
 ITEM_CHARS = 8 << 20
-SEED_WORDS, STRETCH = 3, 4
+SEED_WORDS = 2
 MATCH, MISMATCH, GAP = 2, -1, 1
-#: Alignments computed together.
-TOGETHER = 256
+#: Alignments computed together, and pairs of equal runs looked at together.
+TOGETHER, PAIRS = 256, 1 << 19
 MATCHES = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType()),
     T.StructField("start_word", T.LongType()), T.StructField("end_word", T.LongType())]))
@@ -65,42 +65,17 @@ def _item_blocks(items: DataFrame) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
 
 
-def _frequencies(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """In how many places of the corpus each of the sorted grams stands."""
-    sent = docs.sparkSession.sparkContext.broadcast(grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(sent.value), np.int64)
-        for batch in steps(batches):
-            _, found = _words(batch["text"]).grams(SEED_WORDS)
-            at = np.minimum(np.searchsorted(sent.value, found), len(total) - 1)
-            total += np.bincount(at[sent.value[at] == found], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    counted = (docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long")
-               .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
-    out = np.zeros(len(grams), np.int64)
-    out[counted["gram"].to_numpy()] = counted["n"].to_numpy()
-    return out
-
-
-def _seeded(docs: DataFrame, block: pa.RecordBatch) -> Items | None:
-    """The items with the rarest run of words in every stretch of each as a seed."""
+def _seeded(block: pa.RecordBatch) -> Items | None:
+    """The items with every run of words of each as a seed."""
     words = _words(block["text"])
     begin, hashes = words.grams(SEED_WORDS, short=True)
     if not len(begin):
         return None
-    grams = np.unique(hashes)
-    often = _frequencies(docs, grams)[np.searchsorted(grams, hashes)]
+    order = np.argsort(hashes, kind="stable")
+    begin = begin[order]
     item = words.text_of(begin)
-    stretch = (begin - words.first[item]) // STRETCH
-    order = np.lexsort([hashes, often, stretch, item])
-    leads = np.append(True, (np.diff(item[order]) != 0) | (np.diff(stretch[order]) != 0))
-    seeds = order[leads]
-    seeds = seeds[np.argsort(hashes[seeds], kind="stable")]
-    return Items(block["id"].to_pylist(), words.hashes, words.first, hashes[seeds],
-                 begin[seeds] - words.first[item[seeds]], item[seeds])
+    return Items(block["id"].to_pylist(), words.hashes, words.first, hashes[order],
+                 begin - words.first[item], item)
 
 
 def align(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,39 +107,74 @@ def _padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.where(at < ends[:, None], words[np.minimum(at, len(words) - 1)], 0)
 
 
-def _found(words: Words, items: Items, least: float) -> tuple[np.ndarray, ...]:
-    """(text, item, score, first word, word after the last) of the best alignments."""
+def _codes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, padding: int) -> np.ndarray:
+    """Short codes of the words, one column a run; equal words have equal codes, padding has its own."""
+    codes = (_padded(hashes, starts, ends) >> np.uint64(48)).astype(np.uint16) | np.uint16(2)
+    codes[np.arange(codes.shape[1]) >= (ends - starts)[:, None]] = padding
+    return np.ascontiguousarray(codes.T)
+
+
+def _common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many codes of each column of ``left`` stand anywhere in that column of ``right``."""
+    found = np.zeros(left.shape, bool)
+    for row in right:
+        found |= left == row
+    return found.sum(axis=0)
+
+
+def _places(words: Words, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, item, first word, word after the last) of the places around seeds, in portions."""
     begin, hashes = words.grams(SEED_WORDS, short=True)
     low, high = (np.searchsorted(items.seeds, hashes, side) for side in ("left", "right"))
-    times = high - low
-    place = np.repeat(begin, times)
-    seed = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-    text, item = words.text_of(place), items.seed_item[seed]
-    length = np.diff(items.first)[item]
-    # Seeds of one copy lie on about one diagonal; a quarter of the item is room for edits.
-    room = length // 4 + 2
-    origin = place - items.seed_at[seed]
-    cell = origin // np.maximum(room, 1)
-    _, one = np.unique(np.stack([text, item, cell]), axis=1, return_index=True)
-    text, item, origin, length, room = (x[one] for x in (text, item, origin, length, room))
-    start = np.maximum(origin - room, words.first[text])
-    stop = np.minimum(origin + length + room, words.first[text + 1])
-    by_size = np.argsort(length, kind="stable")
-    score, last = np.zeros(len(text)), np.zeros(len(text), np.int64)
-    hashes = words.hashes
-    for i in range(0, len(text), TOGETHER):
-        part = by_size[i:i + TOGETHER]
-        best, end = align(_padded(items.words, items.first[item[part]], items.first[item[part] + 1]),
-                          _padded(hashes, start[part], stop[part]))
-        score[part] = best / (MATCH * length[part])
-        last[part] = start[part] + end
-    good = np.flatnonzero(score >= least)
-    good = good[np.lexsort([last[good], -score[good], item[good], text[good]])]
-    lead = np.append(True, (np.diff(text[good]) != 0) | (np.diff(item[good]) != 0))[:len(good)]
-    good = good[lead]
-    base = words.first[text[good]]
-    return (text[good], item[good], score[good],
-            np.maximum(last[good] - length[good] - base, 0), last[good] - base)
+    hit = np.flatnonzero(high > low)
+    begin, low, times = begin[hit], low[hit], (high - low)[hit]
+    portion = (np.cumsum(times) - times) // PAIRS
+    for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(portion)) + 1):
+        n = times[part]
+        place = np.repeat(begin[part], n)
+        seed = np.arange(n.sum()) + np.repeat(low[part] - np.cumsum(n) + n, n)
+        text, item = words.text_of(begin[part]).repeat(n), items.seed_item[seed]
+        length = np.diff(items.first)[item]
+        # Seeds of one copy lie on about one diagonal; a quarter of the item is room for edits.
+        room = length // 4 + 2
+        origin = place - items.seed_at[seed]
+        cell = origin // room
+        cell -= cell.min(initial=0)
+        _, one = np.unique((text * len(items.ids) + item) * (cell.max(initial=0) + 1) + cell, return_index=True)
+        text, item, origin, length, room = (x[one] for x in (text, item, origin, length, room))
+        yield (text, item, np.maximum(origin - room, words.first[text]),
+               np.minimum(origin + length + room, words.first[text + 1]))
+
+
+def _found(words: Words, items: Items, least: float) -> tuple[np.ndarray, ...]:
+    """(text, item, score, first word, word after the last) of the best alignments."""
+    hashes, found = words.hashes, []
+    for text, item, start, stop in _places(words, items):
+        first, end = items.first[item], items.first[item + 1]
+        by_size = np.argsort(end - first, kind="stable")
+        able = [by_size[:0]]
+        for i in range(0, len(text), 4 * TOGETHER):
+            part = by_size[i:i + 4 * TOGETHER]
+            common = _common(_codes(items.words, first[part], end[part], 0),
+                             _codes(hashes, start[part], stop[part], 1))
+            able.append(part[common / (end - first)[part] >= least])
+        able = np.concatenate(able)
+        for i in range(0, len(able), TOGETHER):
+            part = able[i:i + TOGETHER]
+            best, last = align(_padded(items.words, first[part], end[part]),
+                               _padded(hashes, start[part], stop[part]))
+            score = best / (MATCH * (end - first)[part])
+            good = score >= least
+            found.append((text[part][good], item[part][good], score[good], (start[part] + last)[good]))
+    if not found:
+        return (np.zeros(0, np.int64),) * 5
+    text, item, score, last = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort([last, -score, item, text])
+    text, item, score, last = (x[order] for x in (text, item, score, last))
+    lead = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0))[:len(text)]
+    text, item, score, last = (x[lead] for x in (text, item, score, last))
+    last = last - words.first[text]
+    return text, item, score, np.maximum(last - np.diff(items.first)[item], 0), last
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, least: float = 0.4,
@@ -181,7 +191,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, least: float = 0.4,
     out = docs.drop(into).withColumn("text", F.col("text").cast("string"))
     out = out.withColumn(into, F.array().cast(MATCHES))
     for block in _item_blocks(items):
-        found = _seeded(docs, block)
+        found = _seeded(block)
         if found is not None:
             out = _with_matches(out, found, least, into)
     return out

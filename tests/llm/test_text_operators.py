@@ -119,6 +119,19 @@ def test_edited_items_are_found_and_other_documents_are_not(spark, docs, rows, n
     assert find_contamination(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+@pytest.mark.parametrize("step", [3, 5, 6])
+def test_items_with_many_edited_words_are_found(spark, step):
+    # Made-up items, and a copy of each in which every few words are replaced.
+    draw = random.Random(step)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
+    items = [(i, " ".join(draw.choices(words, k=draw.randint(15, 60)))) for i in range(60)]
+    copies = [(i, "before it " + " ".join("edited" if k % step == step - 1 else w for k, w in enumerate(t.split())))
+              for i, t in items]
+    found = find_contamination(spark.createDataFrame(copies * 2, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id in [m.item_id for m in r.contamination] for r in found)
+
+
 def test_alignment_equals_the_plain_recurrence():
     draw = np.random.default_rng(4)
     left, right = draw.integers(1, 5, (30, 9)).astype(np.uint64), draw.integers(1, 5, (30, 14)).astype(np.uint64)
