@@ -206,6 +206,27 @@ def test_license_notices_are_found_also_inside_other_text(spark, docs, none):
     assert find_licenses(none).count() == 0
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    # Made-up documents around real notices.
+    def gnu(title, version):
+        return (f"This is free software: you can redistribute it and/or modify it\n# under the terms of the GNU {title} "
+                f"Public License as published by\n# the Free Software Foundation; either version {version} of the "
+                "License, or (at your option) any later version.")
+    given = {
+        gnu("General", "3"): "GPL-3.0", gnu("General", "2"): "GPL-2.0", gnu("Lesser General", "3"): "LGPL-3.0",
+        gnu("Lesser General", "2.1"): "LGPL-2.1", gnu("Affero General", "3"): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Copyright 2020 Some One. All rights reserved. Do not copy.": "All-Rights-Reserved",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted": "ISC",
+        "The author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    }
+    found = find_licenses(spark.createDataFrame([(f"so it is. {t} and more",) for t in given], "text string")).collect()
+    assert {r.text[10:-9]: [m.license for m in r.licenses] for r in found} == {t: [name] for t, name in given.items()}
+
+
 def test_classifier_and_language_are_learned(spark, docs, none):
     draw = random.Random(8)
     kinds = {"aa": "abcde", "bb": "vwxyz"}
