@@ -67,9 +67,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_sha256): documents without passages of earlier ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]+", " "))
     return remove_repeated_passages(docs, window=13).select(
         "doc_id", "removal.n_words", "removal.n_removed",
-        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+        F.sha2(kept_words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,19 +116,33 @@ def _located_windows(docs: pa.Table, phrases: pa.Table, window: int) -> pa.Table
 
 
 def _kept(words: Words, keep: np.ndarray) -> pa.Array:
-    """Each text's kept words, joined by one space."""
-    data, starts, ends = words.spaced()
-    stays = np.repeat(keep, ends - starts + 1)
-    data = np.where(data == 0x0A, 0x20, data).astype(np.uint8)
-    kept = np.flatnonzero(keep)
-    owner = words.text_of(kept)
-    final = kept[np.append(owner[1:] != owner[:-1], True)[:len(kept)]]
-    stays[ends[final]] = False
-    size = np.concatenate([[0], np.cumsum(stays)])
-    offsets = size[np.append(starts, len(data))[words.first]]
+    """The texts without the words that aren't kept; all else stays byte for byte.
+
+    Of the white space before and after a cut, the one with more line breaks stays,
+    the first one of equals; at the ends of a text, the outer one.
+    """
+    text = words.text_of(np.arange(len(keep)))
+    leads, ends_text = (np.append(True, text[1:] != text[:-1])[:len(text)],
+                        np.append(text[1:] != text[:-1], True)[:len(text)])
+    # White space around each word, up to its neighbours or the ends of its text.
+    left = np.where(leads, words.offsets[text], np.append(0, words.ends[:-1])[:len(text)])
+    right = np.where(ends_text, words.offsets[text + 1], np.append(words.starts[1:], 0)[:len(text)])
+    first = np.flatnonzero(~keep & (leads | np.append(True, keep[:-1])[:len(keep)]))
+    last = np.flatnonzero(~keep & (ends_text | np.append(keep[1:], True)[:len(keep)]))
+    breaks = np.flatnonzero(words.bytes == 0x0A)
+    before, after = (np.searchsorted(breaks, b) - np.searchsorted(breaks, a) for a, b in (
+        (left[first], words.starts[first]), (words.ends[last], right[last])))
+    whole = leads[first] & ends_text[last]
+    keep_after = ~leads[first] & (ends_text[last] | (after > before))
+    begin = np.where(whole | keep_after, left[first], words.starts[first])
+    stop = np.where(keep_after & ~whole, words.ends[last], right[last])
+    edges = np.concatenate([[0], np.stack([begin, stop], axis=1).ravel(), [len(words.bytes)]])
+    stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+    gone = np.concatenate([[0], np.cumsum(stop - begin)])
+    offsets = words.offsets - gone[np.searchsorted(stop, words.offsets, side="right")]
     return pa.LargeStringArray.from_buffers(
         len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)),
-        pa.py_buffer(data[stays])).cast(pa.string())
+        pa.py_buffer(words.bytes[stays])).cast(pa.string())
 
 
 def _without_repeats(docs: pa.Table, passages: pa.Table, window: int, into: str) -> pa.Table:
@@ -156,9 +170,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, into: str = "rem
     """The documents without the words that earlier documents already have.
 
     A word goes when a window of ``window`` words over it also starts in a
-    document with a smaller doc_id; windows are judged on the given texts.  Text
-    becomes the kept words joined by one space, other columns stay as they are,
-    and the struct column ``into`` (n_words, n_removed) is added or replaced.
+    document with a smaller doc_id; windows are judged on the given texts.  Kept
+    words keep the white space between them, so a text without repeats stays as it
+    is; one that loses all its words becomes empty.  Other columns stay as they are, and
+    the struct column ``into`` (n_words, n_removed) is added or replaced.
     Null texts have no words and become empty.  Rows with equal ids never take
     words from each other, and a row without an id counts as the latest.
     Columns named ``block`` or like ``into`` are not kept.

@@ -53,18 +53,31 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def _without(text, gone):
+    """The text without some of its words; other words keep the white space between them."""
+    words, gaps = WORD.findall(text), WORD.split(text)
+    left = [i for i in range(len(words)) if i not in gone]
+    if not left:
+        return "" if words else text
+    out = gaps[0] + words[left[0]]
+    for a, b in zip(left, left[1:]):
+        out += max(gaps[a + 1], gaps[b], key=lambda gap: gap.count("\n")) + words[b]
+    return out + gaps[-1]
+
+
 def test_repeated_passages_equal_a_plain_search(docs, none, monkeypatch):
     monkeypatch.setattr(substrings, "BLOCK_CHARS", 60_000)
-    given = [(2**63 - 1 if r.doc_id is None else r.doc_id, r.doc_id, WORD.findall(r.text or "")) for r in docs.collect()]
+    given = [(2**63 - 1 if r.doc_id is None else r.doc_id, r.doc_id, r.text or "", WORD.findall(r.text or ""))
+             for r in docs.collect()]
     first = {}
-    for order, _, words in given:
+    for order, _, _, words in given:
         for i in range(len(words) - 12):
             key = tuple(words[i:i + 13])
             first[key] = min(order, first.get(key, order))
     expected = []
-    for order, doc_id, words in given:
+    for order, doc_id, text, words in given:
         gone = {j for i in range(len(words) - 12) if first[tuple(words[i:i + 13])] < order for j in range(i, i + 13)}
-        expected.append((str(doc_id), " ".join(w for j, w in enumerate(words) if j not in gone), len(words), len(gone)))
+        expected.append((str(doc_id), _without(text, gone), len(words), len(gone)))
     found = remove_repeated_passages(docs, into="found")
     assert found.columns == ["doc_id", "text", "found"]
     got = [(str(r.doc_id), r.text, *r.found) for r in found.collect()]
