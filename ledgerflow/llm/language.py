@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,10 +163,10 @@ def train(words: list[bytes], languages: list[str], size: int = 16, rounds: int
     return model
 
 
-def fit_language(docs: DataFrame, most: int = 3000, words: int = 40) -> LanguageModel:
-    """Fit on ``words`` words of each of at most ``most`` documents that have a language.
+def fit_language(docs: DataFrame, most: int = 750, words: int = 40) -> LanguageModel:
+    """Fit on ``words`` words of each of at most ``most`` texts of every language in ``lang``.
 
-    Both choices go by hashes of the text, so every part of a text can be drawn,
+    A language is learned however small its share of the documents is.  Both choices go by hashes of the text, so every part of a text can be drawn,
     and copies count once.
     Rows without a text or a lang are left out; without any, no language is learned.
     """
@@ -184,8 +184,14 @@ def fit_language(docs: DataFrame, most: int = 3000, words: int = 40) -> Language
 
     known = (docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
              .withColumn("order", F.xxhash64("text")))
-    edge = known.select("order").distinct().orderBy("order").limit(most).agg(F.max("order")).first()[0]
-    table = (known.filter(F.col("order") <= F.lit(edge)).dropDuplicates(["order", "lang"])
+    # Hashes are spread evenly, so those below this edge are about 4 * most texts of a language.
+    share = F.least(F.lit(1.0), 4.0 * most / F.greatest(F.col("texts"), F.lit(1)))
+    edges = (known.groupBy("lang").agg(F.approx_count_distinct("order").alias("texts"))
+             .select("lang", (share * 2.0**64 - 2.0**63).alias("edge")))
+    first = Window.partitionBy("lang").orderBy("order")
+    table = (known.join(F.broadcast(edges), "lang").filter(F.col("order").cast("double") <= F.col("edge"))
+             .dropDuplicates(["order", "lang"])
+             .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= most)
              .select("text", "lang")
              .mapInArrow(run, "lang string, word binary").toArrow()
              .sort_by([("lang", "ascending"), ("word", "ascending")]))
