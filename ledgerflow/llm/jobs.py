@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.contamination import find_contamination
+from ledgerflow.llm.fill_middle import fill_in_middle, restored_text
 from ledgerflow.llm.language import fit_language, identify_language
 from ledgerflow.llm.licenses import find_licenses
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality import fit_quality, labelled_sample, score_quality
 from ledgerflow.llm.simhash import near_duplicates
+from ledgerflow.llm.source_audit import audit_sources
 from ledgerflow.llm.substrings import remove_repeated_passages
+from ledgerflow.llm.suffix_tree import score_texts
 from ledgerflow.llm.token_files import read_token_files, write_token_files
 from ledgerflow.sources.feeds import read_table
 from ledgerflow.sources.store import new_run_root
@@ -97,3 +100,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language(docs.filter(~held_out).select("text", "lang"))
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form, sizes and hashes of each document's fill-in-the-middle example."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    def sha(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+    example = F.col("example")
+    return fill_in_middle(docs).select(
+        "doc_id", "example.n", "example.form", "example.prefix_chars", "example.middle_chars",
+        sha(example["output"]).alias("output_sha256"), sha(restored_text(example)).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of each source differs from the other sources of its language."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text by the suffix tree and by word frequencies alone."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _id_crc() % 7 == 2
+    return score_texts(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "likelihood.*")
