@@ -1,8 +1,9 @@
 """Text scores by a probabilistic suffix tree of words.
 
 A state of the tree is a context: one or more words that came before.  It is kept if
-the words seen after it diverge enough from what shorter states predict.  The longest state that fits the words before a word gives its probability,
-smoothed by the shorter ones down to plain word frequencies.
+the words seen after it diverge enough from what shorter states predict.  The longest
+state that fits the words before a word gives its probability, smoothed by the shorter
+ones down to plain word frequencies.
 
 The tree is as large as the corpus makes it, so no machine holds it.  Documents are
 dealt into blocks of bounded size.  In each turn a block adds up what it knows of the
