@@ -3,8 +3,8 @@
 Texts repeat the same chunks between white space over and over, so only distinct
 chunks are split into terms:
 
-1. Documents are dealt into blocks of bounded size, each mostly of one source, and a
-   block names each of its distinct chunks once.
+1. Documents are kept in blocks of bounded size, and a block names each of its distinct
+   chunks once.
 2. Each chunk that is distinct over the whole corpus is split into terms once.
 3. The terms go back to the blocks, which count chunks per document and add up the
    documents and occurrences of each term.
@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.blocks import Blocks
 from ledgerflow.llm.words import LOWER_ASCII, SPACE, Words
 from ledgerflow.sources.store import ensure_checkpoint_dir
 
 #: Characters of text in a block; shares compared at a time; sources compared with all others at a time.
-BLOCK_CHARS, CELLS, STRIP = 4 << 20, 1 << 20, 512
+BLOCK_CHARS, CELLS, STRIP = 8 << 20, 1 << 20, 512
 #: Runs of ASCII letters and of all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 10**9
@@ -47,7 +48,7 @@ def _chunks(docs: pa.Table) -> pa.Table:
     """(block, place, chunk): the distinct chunks of a block, in an order that only they decide."""
     words = _words(docs["text"])
     _, first = np.unique(words.hashes, return_index=True)
-    return pa.table({"block": np.full(len(first), docs["block"][0].as_py(), np.int32),
+    return pa.table({"block": np.full(len(first), docs["block"][0].as_py()),
                      "place": np.arange(len(first), dtype=np.int32), "chunk": _strings(words, first)})
 
 
@@ -62,8 +63,9 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _term_counts(docs: pa.Table, chunks: pa.Table) -> pa.Table:
     """(lang, source, term, documents, occurrences) of a block, from its texts and the terms of its chunks."""
     words = _words(docs["text"])
-    _, chunk = np.unique(words.hashes, return_inverse=True)
-    terms = _words(chunks["terms"].take(pa.array(np.argsort(chunks["place"].to_numpy()))))
+    _, first, chunk = np.unique(words.hashes, return_index=True, return_inverse=True)
+    given = chunks["terms"].take(pa.array(np.argsort(chunks["place"].to_numpy()))).combine_chunks()
+    terms = _words(pa.chunked_array([pc.coalesce(given, _strings(words, first))]))
     _, sample, term = np.unique(terms.hashes, return_index=True, return_inverse=True)
     # How often each document has each of its chunks, then each of its terms.
     n_chunks, n_terms = max(1, len(terms.counts)), max(1, len(sample))
@@ -91,23 +93,16 @@ def count_terms(docs: DataFrame) -> DataFrame:
     case.  Null texts, languages and sources count as empty ones.  Every row is a
     document of its own, also when rows repeat.
     """
-    docs = docs.select("doc_id", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-                                   for c in ("text", "lang", "source")])
-    sizes = docs.groupBy("lang", "source").agg(F.sum(F.length("text")).alias("chars"))
-    blocks = int((sizes.agg(F.sum("chars")).first()[0] or 0) // BLOCK_CHARS) + 1
-    # A large source gets several blocks, small ones share some.
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.floor(F.col("chars") / BLOCK_CHARS) + 1)
-    dealt = (docs.join(sizes, ["lang", "source"])
-             .select(F.pmod(F.xxhash64("lang", "source", part), F.lit(blocks)).cast("int").alias("block"),
-                     "text", "lang", "source").repartition(blocks, "block"))
+    docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
+    blocks = Blocks(docs, F.length("text"), BLOCK_CHARS)
     # One shuffle by chunk serves both the list of distinct chunks and the way back.
-    named = dealt.groupBy("block").applyInArrow(_chunks, "block int, place int, chunk string").repartition("chunk")
-    split = named.select("chunk").distinct().select(
-        "chunk", F.array_join(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)), " ").alias("terms"))
+    named = blocks.rows.groupBy("block").applyInArrow(_chunks, "block long, place int, chunk string").repartition("chunk")
+    terms = F.array_join(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)), " ")
+    split = named.select("chunk").distinct().withColumn("terms", F.nullif(terms, F.col("chunk")))
     back = named.join(split, "chunk").select("block", "place", "terms")
-    counted = dealt.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(
+    counted = blocks.rows.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(
         _term_counts, "lang string, source string, term string, documents long, occurrences long")
-    return counted.groupBy("lang", "source", "term").agg(
+    return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
 
 
@@ -153,12 +148,13 @@ def audit_sources(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
     empty table gives no rows, and so does the only source of a language without terms.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    counted = count_terms(docs).checkpoint()
-    known = (counted.groupBy("lang", "term").agg(F.sum("documents").alias("n"), F.sum("occurrences").alias("in_lang"))
-             .filter(F.col("n") >= least).drop("n"))
-    cells = counted.join(known, ["lang", "term"]).drop("documents").checkpoint()
+    over_sources = Window.partitionBy("lang", "term")
+    cells = (count_terms(docs).withColumns({"n": F.sum("documents").over(over_sources),
+                                            "in_lang": F.sum("occurrences").over(over_sources)})
+             .filter(F.col("n") >= least).drop("n", "documents").checkpoint())
 
-    langs = known.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_total"))
+    langs = (cells.select("lang", "term", "in_lang").distinct().groupBy("lang")
+             .agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_total")))
     totals = cells.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
     groups = (docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")])
               .distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")

@@ -6,7 +6,7 @@ state that fits the words before a word gives its probability, smoothed by the s
 ones down to plain word frequencies.
 
 The tree is as large as the corpus makes it, so no machine holds it.  Documents are
-dealt into blocks of bounded size.  In each turn a block adds up what it knows of the
+kept in blocks of bounded size.  In each turn a block adds up what it knows of the
 contexts and word sequences in its own documents, ranges of their hashes are totalled
 over the corpus, and the totals go back to the blocks that asked.  A turn costs a few
 bytes for each distinct sequence of a block, however often the block repeats it.
@@ -14,8 +14,6 @@ bytes for each distinct sequence of a block, however often the block repeats it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.blocks import Blocks
 from ledgerflow.llm.words import LOWER_ASCII, SPACE, Words, mix
-from ledgerflow.sources.store import ensure_checkpoint_dir
 
 #: Characters of text in a block of documents.
 BLOCK_CHARS = 8 << 20
@@ -32,14 +30,24 @@ _END = np.uint64(0x94D049BB133111EB)
 _HALF = np.uint64(32)
 _BEFORE, _WORD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-QUESTION = "name string, span int, block int, keys binary, sums array<binary>"
-ANSWER = "name string, span int, block int, totals binary, tokens double, kinds double"
+QUESTION = "name string, span int, block long, keys binary, sums array<binary>"
+ANSWER = "name string, span int, block long, totals binary, tokens double, kinds double"
 SCORE = T.StructType([
     T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
     T.StructField("train_tokens", T.LongType()), T.StructField("base_score", T.DoubleType()),
     T.StructField("score", T.DoubleType())])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second bytes, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unplaned(data: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 class Block:
     """The tokens of a block of texts, and what is known of them over the corpus."""
 
@@ -62,7 +70,7 @@ class Block:
             return np.zeros(0)
         distinct, which = np.unique(keys, return_inverse=True)
         if name in self.answers:
-            return np.frombuffer(b"".join(self.answers[name]))[which]
+            return np.concatenate([_unplaned(x, "<f4") for x in self.answers[name]])[which].astype(float)
         self.asked[name] = distinct, [np.bincount(which, v, len(distinct)) for v in values]
         return None
 
@@ -100,9 +108,11 @@ def _questions(block: Block, number: int, spans: int) -> pa.Table:
         span = ((keys >> _HALF) * np.uint64(spans) >> _HALF).astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(span)) + 1).tolist(), len(keys)]
         # Single precision is exact up to 2**24 occurrences of one word in a block.
-        rows += [(name, int(span[a]), number, keys[a:b].tobytes(), [s[a:b].astype("<f4").tobytes() for s in sums])
+        # Keys ascend, so the steps between them are smaller than they are.
+        rows += [(name, int(span[a]), number, _planes(np.diff(keys[a:b], prepend=np.uint64(0))),
+                  [_planes(s[a:b].astype("<f4")) for s in sums])
                  for a, b in zip(cuts, cuts[1:]) if a < b]
-    kinds = [pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.binary())]
+    kinds = [pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.binary())]
     columns = zip(*rows) if rows else [[]] * 5
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["name", "span", "block", "keys", "sums"])
 
@@ -110,18 +120,19 @@ def _questions(block: Block, number: int, spans: int) -> pa.Table:
 def _totalled(asked: pa.Table, divergence: float) -> pa.Table:
     """Answers to all questions about one range of hashes."""
     asked = asked.sort_by("block")
-    parts = asked["keys"].to_pylist()
-    keys, which = np.unique(np.frombuffer(b"".join(parts), np.uint64), return_inverse=True)
-    sums = [np.bincount(which, np.frombuffer(b"".join(s), "<f4"), len(keys)) for s in zip(*asked["sums"].to_pylist())]
+    parts = [np.cumsum(_unplaned(k, "<u8"), dtype=np.uint64) for k in asked["keys"].to_pylist()]
+    keys, which = np.unique(np.concatenate(parts), return_inverse=True)
+    sums = [np.bincount(which, np.concatenate([_unplaned(x, "<f4") for x in s]), len(keys))
+            for s in zip(*asked["sums"].to_pylist())]
     totals, name = sums[0], asked["name"][0].as_py()
     if name.startswith("state"):
         gain, after = sums[0], np.round(sums[1])
         totals = np.where(gain > divergence * after, after, 0.0)
-    ends = np.cumsum([len(p) // 8 for p in parts])[:-1]
+    ends = np.cumsum([len(p) for p in parts])[:-1]
     once = np.zeros((2, len(parts)))
     once[:, 0] = totals.sum(), (totals > 0).sum()
     return pa.table({"name": asked["name"], "span": asked["span"], "block": asked["block"],
-                     "totals": pa.array([x.tobytes() for x in np.split(totals[which], ends)], pa.binary()),
+                     "totals": pa.array([_planes(x.astype("<f4")) for x in np.split(totals[which], ends)], pa.binary()),
                      "tokens": once[0], "kinds": once[1]})
 
 
@@ -149,36 +160,30 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 2, least: int = 2,
     by word frequencies plus one) and score (by the tree).  Unknown words share the
     probability of one word.  With nothing to learn from, every token has probability 1.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop(into).withColumn("text", F.col("text").cast("string"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars // BLOCK_CHARS) + 1
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), learn.alias("learn"),
-        F.struct(*docs.columns).alias("row")).repartition(blocks, "block")
-    known = docs.sparkSession.createDataFrame([], ANSWER)
+    blocks = Blocks(docs.select(learn.alias("learn"), F.struct(*docs.columns).alias("row")),
+                    F.length("row.text"), BLOCK_CHARS)
+    spans, known = blocks.number, docs.sparkSession.createDataFrame([], ANSWER)
     tokens = kinds = 0.0
 
     def ask(left: pa.Table, right: pa.Table) -> pa.Table:
         block = Block(left, right)
         block.shares(tokens, kinds, depth, least)
-        return _questions(block, left["block"][0].as_py(), blocks)
+        return _questions(block, left["block"][0].as_py(), spans)
 
     # Word counts first, then each turn the counts of one more word and the states of the last turn.
-    answers = []
-    for _ in range(depth + 2 if depth else 1):
-        asked = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(ask, QUESTION)
-        answers.append(asked.groupBy("name", "span").applyInArrow(
-            lambda table: _totalled(table, divergence), ANSWER).checkpoint())
-        if len(answers) == 1:
-            tokens, kinds = (x or 0.0 for x in answers[0].agg(F.sum("tokens"), F.sum("kinds")).first())
-        known = reduce(DataFrame.unionByName, answers)
+    for turn in range(depth + 2 if depth else 1):
+        asked = blocks.rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(ask, QUESTION)
+        known = blocks.send(asked.groupBy("name", "span").applyInArrow(
+            lambda table: _totalled(table, divergence), ANSWER), "answers")
+        if not turn:
+            tokens, kinds = (x or 0.0 for x in known.agg(F.sum("tokens"), F.sum("kinds")).first())
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         block = Block(left, right)
         found = _scores(block, tokens, block.shares(tokens, kinds, depth, least))
         return pa.table({"row": left["row"], into: found})
 
-    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    scored = blocks.rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, T.StructType([T.StructField("row", docs.schema), T.StructField(into, SCORE)]))
     return scored.select("row.*", into)
