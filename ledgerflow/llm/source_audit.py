@@ -3,8 +3,8 @@
 Texts repeat the same chunks between white space over and over, so only distinct
 chunks are split into terms:
 
-1. Documents are kept in blocks of bounded size, and a block names each of its distinct
-   chunks once.
+1. Documents are kept in blocks of bounded size, mostly of one source each, and a block
+   names each of its distinct chunks once, grouped by ranges of their hashes.
 2. Each chunk that is distinct over the whole corpus is split into terms once.
 3. The terms go back to the blocks, which count chunks per document and add up the
    documents and occurrences of each term.
@@ -14,6 +14,8 @@ Sources are then compared over slices of the vocabulary, in whole numbers throug
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,7 +29,9 @@ from ledgerflow.sources.store import ensure_checkpoint_dir
 #: Characters of text in a block; shares compared at a time; sources compared with all others at a time.
 BLOCK_CHARS, CELLS, STRIP = 8 << 20, 1 << 20, 512
 #: Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: Stands for a chunk that is a term as a whole; no term contains it.
+_ITSELF = "="
 SCALE = 10**9
 
 
@@ -44,12 +48,29 @@ def _strings(words: Words, at: np.ndarray) -> pa.Array:
         len(at), pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(words.bytes[source])).cast(pa.string())
 
 
-def _chunks(docs: pa.Table) -> pa.Table:
-    """(block, place, chunk): the distinct chunks of a block, in an order that only they decide."""
+def _chunks(docs: pa.Table, spans: int) -> pa.Table:
+    """(span, block, chunks): the distinct chunks of a block by range of their hashes, in that order."""
     words = _words(docs["text"])
-    _, first = np.unique(words.hashes, return_index=True)
-    return pa.table({"block": np.full(len(first), docs["block"][0].as_py()),
-                     "place": np.arange(len(first), dtype=np.int32), "chunk": _strings(words, first)})
+    hashes, first = np.unique(words.hashes, return_index=True)
+    span = ((hashes >> np.uint64(32)) * np.uint64(spans) >> np.uint64(32)).astype(np.int32)
+    cuts = [0, *(np.flatnonzero(np.diff(span)) + 1).tolist(), len(span)]
+    chunks = _strings(words, first)
+    parts = [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
+    return pa.table({"span": span[[a for a, _ in parts]], "block": pa.repeat(docs["block"][0], len(parts)),
+                     "chunks": pa.array(["\n".join(chunks[a:b].to_pylist()) for a, b in parts], pa.string())})
+
+
+def _split(asked: pa.Table) -> pa.Table:
+    """(span, block, terms): the terms of each chunk on a line, in the order of the chunks."""
+    words = _words(asked["chunks"])
+    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    distinct = []
+    for chunk in _strings(words, first).to_pylist():
+        terms = " ".join(TERM.findall(chunk))
+        distinct.append(_ITSELF if terms == chunk else terms)
+    lines = pa.array(distinct, pa.string()).take(pa.array(which)).to_pylist()
+    return pa.table({"span": asked["span"], "block": asked["block"],
+                     "terms": ["\n".join(lines[a:b]) for a, b in zip(words.first, words.first[1:])]})
 
 
 def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +85,9 @@ def _term_counts(docs: pa.Table, chunks: pa.Table) -> pa.Table:
     """(lang, source, term, documents, occurrences) of a block, from its texts and the terms of its chunks."""
     words = _words(docs["text"])
     _, first, chunk = np.unique(words.hashes, return_index=True, return_inverse=True)
-    given = chunks["terms"].take(pa.array(np.argsort(chunks["place"].to_numpy()))).combine_chunks()
-    terms = _words(pa.chunked_array([pc.coalesce(given, _strings(words, first))]))
+    lines = chunks.sort_by("span")["terms"].to_pylist()
+    given = pa.array("\n".join(lines).split("\n") if lines else [], pa.string())
+    terms = _words(pa.chunked_array([pc.if_else(pc.equal(given, _ITSELF), _strings(words, first), given)]))
     _, sample, term = np.unique(terms.hashes, return_index=True, return_inverse=True)
     # How often each document has each of its chunks, then each of its terms.
     n_chunks, n_terms = max(1, len(terms.counts)), max(1, len(sample))
@@ -94,12 +116,13 @@ def count_terms(docs: DataFrame) -> DataFrame:
     document of its own, also when rows repeat.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    blocks = Blocks(docs, F.length("text"), BLOCK_CHARS)
-    # One shuffle by chunk serves both the list of distinct chunks and the way back.
-    named = blocks.rows.groupBy("block").applyInArrow(_chunks, "block long, place int, chunk string").repartition("chunk")
-    terms = F.array_join(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)), " ")
-    split = named.select("chunk").distinct().withColumn("terms", F.nullif(terms, F.col("chunk")))
-    back = named.join(split, "chunk").select("block", "place", "terms")
+    # Ranges split a large source over many blocks.
+    parts = docs.repartitionByRange("lang", "source", F.xxhash64("text"))
+    blocks = Blocks(parts, F.length("text"), BLOCK_CHARS)
+    spans = blocks.number
+    asked = blocks.rows.groupBy("block").applyInArrow(
+        lambda table: _chunks(table, spans), "span int, block long, chunks string")
+    back = asked.groupBy("span").applyInArrow(_split, "span int, block long, terms string")
     counted = blocks.rows.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(
         _term_counts, "lang string, source string, term string, documents long, occurrences long")
     return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(
