@@ -138,12 +138,16 @@ class DailyBatch:
         return self.spark.createDataFrame(rows, summary.schema)
 
     def run_all(self) -> DataFrame:
-        """Setup, ingest, transform, analytics and alerts in order; a failed gate stops the run."""
+        """Setup, ingest, transform, analytics and alerts in order; a failed gate stops the run.
+
+        A run that succeeds then removes the rows that it replaced.
+        """
         self.setup()
         self.ingest()
         self.transform()
         self.analytics()
         self.alerts()
+        self.wh.remove_superseded()
         return self.table_counts()
 
     def table_counts(self) -> DataFrame:

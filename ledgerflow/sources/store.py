@@ -7,11 +7,16 @@ that has one.  So a failed or interrupted write is never visible, readers keep
 seeing the previous rows whole, and the switch happens in one file creation.
 New rows may be computed from the table's own current version.
 
+Replaced versions stay until ``remove_superseded`` is called, as a reader may still
+use them.  It deletes only what the same process wrote; ``leftovers`` names the
+folders that other processes left, for the storage's own clean-up.
+
 One writer per table is assumed, as in a scheduled batch.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -22,6 +27,8 @@ from pyspark.sql import types as T
 
 from ledgerflow.schemas import REQUIRED_IDS, TABLE_DEFAULTS, TABLE_KEYS, TABLES
 
+log = logging.getLogger(__name__)
+
 _VERSION_PREFIX = "version-"
 _MARKER = "_SUCCESS"
 
@@ -57,6 +64,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 class FileSystem:
     """Listing and marker checks through the cluster's Hadoop file system."""
 
+    #: Folders that this process wrote.  No other folder is ever deleted as superseded.
+    made: set[str] = set()
+
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
@@ -88,6 +98,13 @@ class FileSystem:
         fs, p = self._fs(path)
         fs.delete(p, True)
 
+    def delete_made(self, paths: list[str]) -> list[str]:
+        """Delete those of the folders that this process wrote; return the others."""
+        for path in self.made.intersection(paths):
+            self.delete_own(path)
+            self.made.discard(path)
+        return [p for p in paths if self.exists(p)]
+
     def move_only_part(self, folder: str, path: str) -> None:
         """Give the one part file in a folder that the caller just wrote the name ``path``."""
         fs, p = self._fs(folder)
@@ -102,12 +119,21 @@ class FileSystem:
 
 
 class Warehouse:
-    """The staging, warehouse and mart layers under one root folder."""
+    """The staging, warehouse and mart layers under one root folder.
+
+    A ``named`` warehouse can be read from SQL by layer and table name, such as
+    mart.monthly_txn_volume.  Its names always give the present rows: they move with
+    each replacement.  They live in the session, so a later session opens the same
+    root again and needs no database.  The warehouse opened last has the names.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, named: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark)
+        self.named = named
+        if named:
+            self.name_tables()
 
     def table_dir(self, table: str) -> str:
         layer, name = table.split(".", 1)
@@ -155,6 +181,7 @@ class Warehouse:
                 last = int(versions[-1][len(_VERSION_PREFIX):].split("-")[0]) if versions else 0
                 target = f"{self.table_dir(table)}/{_VERSION_PREFIX}{last + 1:08d}-{uuid.uuid4().hex[:8]}"
                 made[table] = target
+                self._files.made.add(target)
                 # The marker that makes a version visible is written below, not by the job.
                 (rows.write.mode("errorifexists")
                  .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target))
@@ -166,21 +193,38 @@ class Warehouse:
             raise
         for path in made.values():
             self._files.touch(f"{path}/{_MARKER}")
+        if self.named:
+            self._name({table: path for table, path in made.items() if table in TABLES})
         return stored
 
-    def name_tables(self) -> list[str]:
-        """Let SQL read each stored table by layer and name, such as mart.monthly_txn_volume.
-
-        The names last as long as the session's catalog.  A later session with another
-        one calls this again over the same root.
-        """
-        named = [table for table in TABLES if self.exists(table)]
-        for table in named:
+    def _name(self, versions: dict[str, str]) -> None:
+        for table, path in versions.items():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-            path = self.current_version(table).replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
-        return named
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
 
+    def name_tables(self) -> list[str]:
+        """Let SQL read each stored table by its name, from now on also after replacements."""
+        self.named = True
+        versions = {table: self.current_version(table) for table in TABLES if self.exists(table)}
+        self._name(versions)
+        return list(versions)
+
+    def leftovers(self) -> list[str]:
+        """Folders that hold no current rows: replaced versions and unfinished ones."""
+        tables = [f"{layer}.{name}" for layer in self._files.list_dirs(self.root)
+                  for name in self._files.list_dirs(f"{self.root}/{layer}")]
+        return [path for table in tables for path in
+                (f"{self.table_dir(table)}/{v}" for v in self._versions(table)) if path != self.current_version(table)]
+
+    def remove_superseded(self) -> None:
+        """Delete what later replacements made useless, once nothing reads it any more.
+
+        Call it between runs.  Only folders that this process wrote are deleted; others,
+        such as those of a killed run, are logged.
+        """
+        left = self._files.delete_made(self.leftovers())
+        if left:
+            log.warning("not deleted, as another process wrote them: %s", ", ".join(left))
     def restore(self, tables: dict[str, DataFrame]) -> DataFrame:
         """Replace each table whose keys hold; one with a broken key keeps its stored rows.
 
