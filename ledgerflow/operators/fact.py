@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
@@ -78,8 +78,32 @@ def with_valid_delivery(merged: DataFrame) -> DataFrame:
             .withColumn("is_duplicate", F.col("last_valid_line") > F.col("first_line")))
 
 
-def _merge(enriched: DataFrame, with_attributes: bool) -> DataFrame:
-    return with_valid_delivery(enriched.groupBy("txn_id").agg(*txn_aggregates(with_attributes)))
+class LoadAudit:
+    """Loaded, repeated and rejected records of a load, counted by the job that stores it.
+
+    The numbers are there once the load has been written.  The records are counted as
+    they are read and their ids as they are merged, so nothing is read twice.
+    """
+
+    def __init__(self):
+        self._lines, self._ids = Observation(), Observation()
+
+    def of_lines(self, enriched: DataFrame) -> DataFrame:
+        return enriched.observe(self._lines, F.count_if("valid").alias("loaded"), F.count_if(~F.col("valid")).alias("errors"))
+
+    def of_ids(self, merged: DataFrame) -> DataFrame:
+        return merged.observe(self._ids, F.count(F.lit(1)).alias("ids"))
+
+    def numbers(self) -> dict[str, int]:
+        lines = self._lines.get
+        return {"loaded": lines["loaded"], "duplicates": lines["loaded"] + lines["errors"] - self._ids.get["ids"],
+                "errors": lines["errors"]}
+
+
+def _merge(enriched: DataFrame, with_attributes: bool, audit: LoadAudit | None = None) -> DataFrame:
+    rows = audit.of_lines(enriched) if audit else enriched
+    merged = rows.groupBy("txn_id").agg(*txn_aggregates(with_attributes))
+    return with_valid_delivery(audit.of_ids(merged) if audit else merged)
 
 
 def merge_transactions(enriched: DataFrame) -> DataFrame:
@@ -110,14 +134,14 @@ def load_rules() -> Column:
     return rule.otherwise(F.lit(True))
 
 
-def transform_transactions(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def transform_transactions(enriched: DataFrame, run_ts: dt.datetime, audit: LoadAudit | None = None) -> DataFrame:
     """The transaction fact: one row per txn_id that has a valid delivery.
 
     A blank txn_id, a text over its stored limit or an amount beyond
     decimal(15,2) fails the query, so a load that writes this result stores
     all rows or none.
     """
-    return fact_rows(_merge(enriched, with_attributes=True), run_ts)
+    return fact_rows(_merge(enriched, with_attributes=True, audit=audit), run_ts)
 
 
 def fact_rows(merged: DataFrame, run_ts: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:

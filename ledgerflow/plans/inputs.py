@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.dimensions import load_customers, seed_categories
-from ledgerflow.operators.fact import enrich, transform_transactions
+from ledgerflow.operators.fact import LoadAudit, enrich, transform_transactions
 from ledgerflow.schemas import CUSTOMER_FIELDS, TXN_FIELDS
 from ledgerflow.sources.csv import read_csv
 from ledgerflow.sources.feeds import (
@@ -62,8 +62,8 @@ class Inputs:
     def enriched(self) -> DataFrame:
         return enrich(self.feed(), self.rates())
 
-    def fact(self) -> DataFrame:
-        return transform_transactions(self.enriched(), self.run_ts)
+    def fact(self, audit: LoadAudit | None = None) -> DataFrame:
+        return transform_transactions(self.enriched(), self.run_ts, audit)
 
     def categories(self) -> DataFrame:
         return seed_categories(self.spark, self.raw("category_dim"))

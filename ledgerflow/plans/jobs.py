@@ -17,6 +17,7 @@ from ledgerflow.operators import alerts, dimensions, fact as fact_ops, insights,
 from ledgerflow.operators import history, quality, sketches, staging
 from ledgerflow.plans import stages
 from ledgerflow.plans.inputs import INPUT_TABLES, REQUIRED_FEEDS, Inputs
+from ledgerflow.session import counting_session
 from ledgerflow.sources import feeds
 from ledgerflow.sources.store import Warehouse, new_run_root
 
@@ -191,11 +192,10 @@ def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact, replaced in one step and read back."""
-    i = Inputs(spark, data_dir)
-    wh = _warehouse(spark, "fact")
-    stored = wh.replace("warehouse.fact_transactions", i.fact())
-    log.info("transform audit: %s", fact_ops.transform_audit(i.feed()).first().asDict())
-    return stored
+    wh, audit, own = _warehouse(spark, "fact"), fact_ops.LoadAudit(), counting_session(spark)
+    Warehouse(own, wh.root).replace(stages.FACT, Inputs(own, data_dir).fact(audit))
+    log.info("transform audit: %s", audit.numbers())
+    return wh.read(stages.FACT)
 
 
 def transform_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ with a gate that stops the run when its check fails.  Alerts only report.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import alerts, dimensions, marts, quality, staging
-from ledgerflow.operators.fact import enrich, transform_audit, transform_transactions
+from ledgerflow.operators.fact import LoadAudit, enrich, transform_transactions
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.schemas import TXN_FIELDS
+from ledgerflow.session import counting_session
 from ledgerflow.sources import feeds
 from ledgerflow.sources.store import Warehouse
 
@@ -87,20 +88,22 @@ class DailyBatch:
         """The staging table in landing order, shaped like the landed feed."""
         return self.wh.read(STAGING).select(F.col("id").alias("line_no"), *TXN_FIELDS)
 
-    def build_fact(self) -> DataFrame:
+    def build_fact(self, audit: LoadAudit | None = None) -> DataFrame:
         return transform_transactions(enrich(self.staged_feed(), self.inputs.rates()),
-                                      self.inputs.run_ts)
+                                      self.inputs.run_ts, audit)
 
     def transform(self) -> DataFrame:
         """Load rates, rebuild the fact from staging, report the audit, gate on size."""
-        gates = []
-        fact = self.wh.replace_checked(
-            {FACT: self.build_fact()}, lambda rows: gates.append(quality.enforce(
-                quality.validate_transform(rows), "validate_transform")))[FACT]
-        audit = transform_audit(self.staged_feed()).first()
-        log.info("transform audit: %s", audit.asDict())
+        gates, audit = [], LoadAudit()
+        own = counting_session(self.spark)
+        load = replace(self, inputs=replace(self.inputs, spark=own), wh=Warehouse(own, self.wh.root, self.wh.named))
+        load.wh.replace_checked(
+            {FACT: load.build_fact(audit)}, lambda rows: gates.append(quality.enforce(
+                quality.validate_transform(rows), "validate_transform")))
+        fact = self.wh.read(FACT)
+        log.info("transform audit: %s", audit.numbers())
         store_currency_breakdown(self.wh, fact)
-        return gates[0]
+        return self.spark.createDataFrame(gates[0].collect(), gates[0].schema)
 
     def analytics(self) -> DataFrame:
         """Rebuild both marts, export both reports, gate on mart sizes."""

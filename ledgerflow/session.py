@@ -41,3 +41,16 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
     for k, v in conf.items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for jobs whose rows are counted with ``DataFrame.observe``.
+
+    Spark can't serialise a session that has observed a query, which its machine
+    learning needs, so ``spark`` itself is kept from observing.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key) and own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    return own
