@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import Blocks
 from ledgerflow.llm.words import LOWER_ASCII, SPACE, Words
-from ledgerflow.sources.store import ensure_checkpoint_dir
+from ledgerflow.sources.store import new_run_root
 
 #: Characters of text in a block; shares compared at a time; sources compared with all others at a time.
-BLOCK_CHARS, CELLS, STRIP = 8 << 20, 1 << 20, 512
+BLOCK_CHARS, CELLS, STRIP = 12 << 20, 1 << 20, 512
 #: Runs of ASCII letters and of all characters beyond ASCII.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 #: Stands for a chunk that is a term as a whole; no term contains it.
@@ -170,18 +170,25 @@ def audit_sources(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
     frequent there than in the language.  Sources without terms are compared, too; an
     empty table gives no rows, and so does the only source of a language without terms.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    root = new_run_root(docs.sparkSession, "audit")
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return docs.sparkSession.read.parquet(f"{root}/{name}")
+
     over_sources = Window.partitionBy("lang", "term")
-    cells = (count_terms(docs).withColumns({"n": F.sum("documents").over(over_sources),
-                                            "in_lang": F.sum("occurrences").over(over_sources)})
-             .filter(F.col("n") >= least).drop("n", "documents").checkpoint())
+    counted = count_terms(docs).withColumns({"n": F.sum("documents").over(over_sources),
+                                             "in_lang": F.sum("occurrences").over(over_sources)})
+    cells = stored(counted.filter(F.col("n") >= least).drop("n", "documents"), "cells")
 
     langs = (cells.select("lang", "term", "in_lang").distinct().groupBy("lang")
              .agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_total")))
     totals = cells.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
     groups = (docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")])
               .distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-              .fillna(0, ["total", "terms", "lang_total"]).checkpoint())
+              .fillna(0, ["total", "terms", "lang_total"])
+              .withColumn("sources", F.count(F.lit(1)).over(Window.partitionBy("lang"))))
+    groups = stored(groups.select("*", (F.floor(F.col("terms") * F.col("sources") / CELLS) + 1).alias("slices"),
+                                  (F.floor(F.col("sources") / STRIP) + 1).alias("strips")), "groups")
     shared = cells.join(groups, ["lang", "source"]).withColumns({
         "share": _share(F.col("occurrences"), F.col("total"), F.col("terms")),
         "usual": _share(F.col("in_lang"), F.col("lang_total"), F.col("terms"))})
@@ -192,18 +199,14 @@ def audit_sources(docs: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
                      _difference(F.col("share"), F.col("usual")).alias("value"))
              .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top))
 
-    n = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"))
-    cut = n.join(langs, "lang", "left").select(
-        "lang", (F.floor(F.coalesce("terms", F.lit(0)) * F.col("sources") / CELLS) + 1).alias("slices"),
-        (F.floor(F.col("sources") / STRIP) + 1).alias("strips"))
     strip = F.explode(F.sequence(F.lit(0).cast("long"), F.col("strips") - 1)).alias("strip")
-    parts = (groups.join(cut, "lang").select(
+    parts = (groups.select(
         "lang", "source", "strips", strip, "slices",
         F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))).otherwise(1)
         .alias("unseen"))
         .select("lang", "strip", "source", "unseen", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
                 .alias("slice"), (F.pmod(F.xxhash64("source"), "strips") == F.col("strip")).alias("own")))
-    sliced = shared.join(cut, "lang").select(
+    sliced = shared.select(
         "lang", strip, F.pmod(F.xxhash64("term"), "slices").alias("slice"), "source", "term", "share")
     key = ["lang", "strip", "slice"]
     pairs = (sliced.groupBy(*key).cogroup(parts.groupBy(*key))
