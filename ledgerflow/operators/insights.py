@@ -225,6 +225,45 @@ def suspected_double_charges(fact: DataFrame) -> DataFrame:
         .withColumn("excess_usd", (F.col("amount_usd") * (F.col("charges") - 1)).cast(MONEY_SUM)))
 
 
+def name_groups(name: str) -> F.Column:
+    """The distinct three-character groups of a name's letters and digits, ignoring case.
+
+    A name with one or two of them is its own group, and one with none has no groups.
+    """
+    plain = F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]", "")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(plain) - 2, F.lit(1)))
+    return F.when(plain == "", F.array().cast("array<string>")).otherwise(
+        F.array_distinct(F.transform(starts, lambda i: F.substring(plain, i, F.lit(3)))))
+
+
+def double_charges_across_spellings(fact: DataFrame, days: int = 3, least: float = 0.5) -> DataFrame:
+    """Pairs of equal successful debits a few days apart whose merchants are spelled differently.
+
+    Names are compared once for each account, currency and amount, and only those that
+    share a group of characters.  Charges then meet by pairs of names and blocks of days.
+    """
+    key = ["account_id", "currency", "amount_usd"]
+    debits = (successful(fact).filter((F.col("txn_type") == "debit") & (F.col("amount_usd") > 0))
+              .select("txn_id", "txn_date", "merchant_name", *key))
+    names = debits.select(*key, "merchant_name").distinct().withColumn("groups", name_groups("merchant_name"))
+    held = names.select(*key, "merchant_name", F.size("groups").alias("size"), F.explode("groups").alias("group"))
+    other = held.withColumnsRenamed({"merchant_name": "other_merchant_name", "size": "other_size"})
+    shared = F.count(F.lit(1))
+    alike = (held.join(other, [*key, "group"]).filter("merchant_name <> other_merchant_name")
+             .groupBy(*key, "merchant_name", "other_merchant_name")
+             .agg((shared / (F.max("size") + F.max("other_size") - shared)).alias("similarity"))
+             .filter(F.col("similarity") >= least))
+    # Days at most a block apart lie in the same block or in neighbouring ones.
+    block = F.floor(F.unix_date("txn_date") / (days + 1))
+    near = debits.withColumn("block", F.explode(F.array(block - 1, block, block + 1))).select(
+        *key, "block", F.col("merchant_name").alias("other_merchant_name"), F.col("txn_id").alias("other_txn_id"),
+        F.col("txn_date").alias("other_date"))
+    return (debits.withColumn("block", block).join(alike, [*key, "merchant_name"])
+            .join(near, [*key, "other_merchant_name", "block"])
+            .filter((F.col("txn_id") < F.col("other_txn_id")) & (F.abs(F.datediff("txn_date", "other_date")) <= days))
+            .select("txn_id", "other_txn_id", *key, "merchant_name", "other_merchant_name", "similarity"))
+
+
 def customer_retention_cohorts(fact: DataFrame) -> DataFrame:
     """Per month of first successful transaction and months since: active customers and spend."""
     months = successful(fact).groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
@@ -382,6 +421,20 @@ FROM fact WHERE status = 'success' AND txn_type = 'debit' AND amount_usd > 0
 GROUP BY account_id, txn_date, merchant_name, currency, amount_usd HAVING count(*) > 1
 """
 
+DOUBLE_CHARGES_ACROSS_SPELLINGS_SQL = f"""WITH {MODEL_CTES_SQL},
+debits AS (SELECT *, regexp_replace(lower(merchant_name), '[^\\p{{L}}\\p{{Nd}}]', '', 'g') AS plain
+  FROM fact WHERE status = 'success' AND txn_type = 'debit' AND amount_usd > 0),
+grouped AS (SELECT *, CASE WHEN plain = '' THEN [] ELSE list_distinct(
+    list_transform(range(1, greatest(length(plain) - 2, 1) + 1), lambda i: substring(plain, i, 3))) END AS g FROM debits),
+pairs AS (SELECT a.*, b.txn_id AS other_txn_id, b.merchant_name AS other_merchant_name,
+    len(list_intersect(a.g, b.g)) AS both_have, len(list_distinct(list_concat(a.g, b.g))) AS one_has
+  FROM grouped a JOIN grouped b USING (account_id, currency, amount_usd)
+  WHERE a.txn_id < b.txn_id AND a.merchant_name <> b.merchant_name AND abs(date_diff('day', a.txn_date, b.txn_date)) <= 3)
+SELECT txn_id, other_txn_id, account_id, currency, amount_usd, merchant_name, other_merchant_name,
+  both_have / one_has AS similarity
+FROM pairs WHERE both_have >= 0.5 * one_has AND one_has > 0
+"""
+
 CUSTOMER_RETENTION_COHORTS_SQL = f"""WITH {MODEL_CTES_SQL},
 ok AS (SELECT *, min(txn_date) OVER (PARTITION BY customer_id) AS joined FROM fact WHERE status = 'success'),
 sizes AS (SELECT date_trunc('month', joined) AS month, count(DISTINCT customer_id) AS n FROM ok GROUP BY 1)

@@ -7,8 +7,9 @@ into an error after the metrics have been logged, which stops the run.
 from __future__ import annotations
 
 import logging
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +79,37 @@ def validate_analytics(daily_mart: DataFrame, monthly_mart: DataFrame) -> DataFr
                            "mart.monthly_txn_volume": monthly_mart})
 
 
+def _middle(values: Column) -> Column:
+    """The exact median of an array of amounts."""
+    ordered, n = F.sort_array(values), F.size(values)
+    def at(i: Column) -> Column:
+        return F.element_at(ordered, i.cast("int")).cast("decimal(26,3)")
+    both = at(F.floor((n + 1) / 2)) + at(F.floor(n / 2) + 1)
+    return (both * F.lit(Decimal("0.5"))).cast("decimal(26,3)")
+
+
+def spend_volume_gate(today: DataFrame, mart: DataFrame, days: int = 28, least: int = 7,
+                      tolerance: int = 5) -> DataFrame:
+    """Each of today's mart rows against the usual spend of its category in the weeks before.
+
+    ``mart`` is the stored mart with today's rows merged in.  Usual is the median of its
+    rows of the last ``days`` days, and a row passes within ``tolerance`` times their
+    median deviation from it.  With fewer than ``least`` such rows nothing is judged.
+    """
+    # A category has a row a day, so its window is bounded by the calendar.
+    before = Window.partitionBy("category_code").orderBy(F.unix_date("spend_date")).rangeBetween(-days, -1)
+    based = mart.select("spend_date", "category_code", F.collect_list("total_amount_usd").over(before).alias("before"))
+    enough = F.size("before") >= least
+    judged = (today.select("spend_date", "category_code", "total_amount_usd")
+              .join(based, ["spend_date", "category_code"], "left")
+              .withColumn("usual_usd", F.when(enough, _middle(F.col("before"))))
+              .withColumn("usual_deviation", F.when(enough, _middle(
+                  F.transform("before", lambda x: F.abs(x - F.col("usual_usd")))))))
+    off = F.abs(F.col("total_amount_usd") - F.col("usual_usd"))
+    return judged.select("spend_date", "category_code", "total_amount_usd", "usual_usd", "usual_deviation",
+                         (off <= F.lit(tolerance) * F.col("usual_deviation")).alias("passed"))
+
+
 def report_top_categories(daily_mart: DataFrame) -> list:
     """The top three categories, logged beside the analytics gate."""
     rows = top_categories(daily_mart).collect()
@@ -204,6 +236,24 @@ UNION ALL
 SELECT 'mart.monthly_txn_volume', count(*), count(*) > 0 FROM monthly
 """
 
+SPEND_VOLUME_GATE_SQL = f"""WITH {MODEL_CTES_SQL},
+mart AS (SELECT spend_date, category_code, total_amount_usd FROM daily
+  UNION ALL SELECT spend_date, category_code, total_amount_usd FROM spend_history h
+  WHERE NOT EXISTS (FROM daily d WHERE d.spend_date = h.spend_date AND d.category_code = h.category_code)),
+based AS (SELECT d.spend_date, d.category_code, d.total_amount_usd,
+    list(CAST(m.total_amount_usd AS DECIMAL(26,3)) ORDER BY m.total_amount_usd)
+      FILTER (WHERE m.total_amount_usd IS NOT NULL) AS b
+  FROM daily d LEFT JOIN mart m ON m.category_code = d.category_code
+    AND d.spend_date - m.spend_date BETWEEN 1 AND 28 GROUP BY ALL),
+usual AS (SELECT *, CASE WHEN len(b) >= 7 THEN CAST((b[(len(b) + 1) // 2] + b[len(b) // 2 + 1]) * 0.5
+    AS DECIMAL(26,3)) END AS usual_usd FROM based),
+spread AS (SELECT *, list_sort(list_transform(b, lambda x: abs(x - usual_usd))) AS s FROM usual),
+judged AS (SELECT *, CASE WHEN len(b) >= 7 THEN CAST((s[(len(s) + 1) // 2] + s[len(s) // 2 + 1]) * 0.5
+    AS DECIMAL(26,3)) END AS usual_deviation FROM spread)
+SELECT spend_date, category_code, total_amount_usd, usual_usd, usual_deviation,
+  abs(total_amount_usd - usual_usd) <= 5 * usual_deviation AS passed FROM judged
+"""
+
 RECONCILE_MARTS_SQL = f"""WITH {MODEL_CTES_SQL},
 e AS (SELECT CAST(count(*) AS DECIMAL(25,2)) AS txns,
         CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(25,2)) AS usd

@@ -290,13 +290,28 @@ def monthly_txn_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily mart after merging today's rows into it."""
+    return _merged_mart(spark, data_dir)[0]
+
+
+def _merged_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(the stored daily mart with today's rows merged in, today's rows)."""
     i = Inputs(spark, data_dir)
     wh = _warehouse(spark, "upsert")
     wh.replace("mart.daily_spend_by_category", i.raw("spend_history"))
     today = marts.daily_spend_rows(i.fact(), i.categories(), i.run_ts)
     today = wh.replace("batch.daily_spend", today)
     merged = dimensions.upsert_mart(wh.read("mart.daily_spend_by_category"), today, i.run_ts)
-    return wh.replace("mart.daily_spend_by_category", merged)
+    return wh.replace("mart.daily_spend_by_category", merged), today
+
+
+def spend_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day and category's spend against the weeks before; unusual days are logged."""
+    merged, today = _merged_mart(spark, data_dir)
+    gate = _warehouse(spark, "volume").replace("monitor.spend_volume", quality.spend_volume_gate(today, merged))
+    # At most a row for each category and day of the calendar.
+    for row in gate.filter("not passed").collect():
+        log.warning("unusual spend: %s", row.asDict())
+    return gate
 
 
 def monthly_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,6 +461,15 @@ def approx_monthly_distinct_customers(spark: SparkSession, data_dir: str) -> Dat
     return sketches.approx_monthly_distinct_customers(Inputs(spark, data_dir).fact())
 
 
+def distinct_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per quarter and year, from sketches stored beside the monthly mart."""
+    i, wh = Inputs(spark, data_dir), _warehouse(spark, "customer_sketches")
+    f = _stored_fact(i)
+    wh.replace_checked({stages.MONTHLY: marts.monthly_txn_volume(f, i.run_ts),
+                        "mart.monthly_customers": sketches.monthly_customer_sketches(f)})
+    return sketches.distinct_customers_by_period(wh.read("mart.monthly_customers"))
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile USD amounts per category."""
     return sketches.approx_amount_quantiles(Inputs(spark, data_dir).fact())
@@ -467,6 +491,11 @@ def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.suspected_double_charges(Inputs(spark, data_dir).fact())
 
 
+def double_charges_across_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that were probably charged twice with the merchant spelled differently."""
+    return insights.double_charges_across_spellings(_stored_fact(Inputs(spark, data_dir)))
+
+
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first month stay active, and what they spend."""
     return insights.customer_retention_cohorts(Inputs(spark, data_dir).fact())

@@ -64,6 +64,8 @@ PAIRS = [
     ("spend_by_account_type", "insights", "SPEND_BY_ACCOUNT_TYPE_SQL"),
     ("currency_exposure_by_month", "insights", "CURRENCY_EXPOSURE_BY_MONTH_SQL"),
     ("suspected_double_charges", "insights", "SUSPECTED_DOUBLE_CHARGES_SQL"),
+    ("double_charges_across_spellings", "insights", "DOUBLE_CHARGES_ACROSS_SPELLINGS_SQL"),
+    ("spend_volume_gate", "quality", "SPEND_VOLUME_GATE_SQL"),
     ("customer_retention_cohorts", "insights", "CUSTOMER_RETENTION_COHORTS_SQL"),
     ("month_close_restatement", "history", "MONTH_CLOSE_RESTATEMENT_SQL"),
     ("customer_history", "history", "CUSTOMER_HISTORY_SQL"),
