@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.dimensions import load_customers, seed_categories
 from ledgerflow.operators.fact import LoadAudit, enrich, transform_transactions
 from ledgerflow.schemas import CUSTOMER_FIELDS, TXN_FIELDS
-from ledgerflow.sources.csv import read_csv
+from ledgerflow.sources.csv import read_csv, read_csv_folder
 from ledgerflow.sources.feeds import (
     load_fx_rates,
     read_customer_feed,
@@ -20,6 +20,7 @@ from ledgerflow.sources.feeds import (
     table_path,
     validate_files,
 )
+from ledgerflow.sources.store import FileSystem
 
 # Run timestamp used when a job is not given one, so reruns are reproducible.
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 6, 0, 0)
@@ -84,7 +85,8 @@ CSV_FILES = {
 class CsvInputs(Inputs):
     """Feeds delivered as CSV files in ``csv_dir``; stored tables come from ``data_dir``.
 
-    The order of a file is its landing order.  Fields may hold line breaks, so one
+    The order of a file is its landing order.  A feed may also come as a folder of that
+    name with part files, which many tasks read.  Fields may hold line breaks, so one
     task reads a file; ``multiline=False`` splits large files that have none.
     """
 
@@ -97,6 +99,8 @@ class CsvInputs(Inputs):
     def raw(self, name: str) -> DataFrame:
         if name not in CSV_FILES:
             return super().raw(name)
+        if FileSystem(self.spark).is_dir(self.path(name)):
+            return read_csv_folder(self.spark, self.path(name), CSV_FILES[name][1], self.multiline)
         rows = read_csv(self.spark, self.path(name), CSV_FILES[name][1], self.multiline)
         return rows.withColumn("line_no", F.monotonically_increasing_id())
 

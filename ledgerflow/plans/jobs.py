@@ -111,7 +111,11 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after replacing it with the landed feed."""
     i = Inputs(spark, data_dir)
     feeds.validate_files(spark, {name: i.path(name) for name in REQUIRED_FEEDS})
-    wh = _warehouse(spark, "stage")
+    return stage_feed(i, _warehouse(spark, "stage"))
+
+
+def stage_feed(i: Inputs, wh: Warehouse) -> DataFrame:
+    """Replace the staging table with the landed feed in one step."""
     staged = wh.replace("staging.raw_transactions", staging.stage_transactions(i.feed(), i.run_ts))
     log.info("staged rows: %d", staged.count())
     return staged

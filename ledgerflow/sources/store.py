@@ -89,6 +89,20 @@ class FileSystem:
         fs, p = self._fs(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
+    def list_files(self, path: str) -> list[str]:
+        """Names of the files in a folder, in order of their UTF-8 bytes, without hidden ones."""
+        fs, p = self._fs(path)
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+        return sorted((n for n in names if n[0] not in "._"), key=lambda n: n.encode())
+
+    def first_line(self, path: str) -> str:
+        fs, p = self._fs(path)
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
     def touch(self, path: str) -> None:
         fs, p = self._fs(path)
         fs.create(p).close()

@@ -45,3 +45,29 @@ def test_delivered_files_arrive_unchanged_and_in_order(spark, tmp_path):
                    ("C1", "", "b@example.org", "2", "", "", "")]
     with pytest.raises(MissingInputError, match="txn_feed, fx_feed"):
         inputs.check()
+
+
+@pytest.mark.parametrize("split", [None, 64])
+def test_a_folder_of_files_counts_as_one_file(spark, tmp_path, split):
+    # Made-up records in files of different sizes and column orders; small splits cut them up.
+    folder, want = tmp_path / "fx_rates.csv", []
+    folder.mkdir()
+    for k, name in enumerate(["b.csv", "a2.csv", "a10.csv", "Z.csv", "é.csv"]):
+        rows = [(f"{name}{i}", str(i)) for i in range(40 * k + 1)]
+        head = "currency,rate_to_usd" if k % 2 else "rate_to_usd,x,currency"
+        lines = [f"{c},{r}" if k % 2 else f"{r},,{c}" for c, r in rows]
+        (folder / name).write_text("\n".join([head, *lines]) + "\n")
+        want.append((name, rows))
+    want = [row for _, rows in sorted(want) for row in rows]
+    if split:
+        for key in ("maxPartitionBytes", "openCostInBytes"):
+            spark.conf.set(f"spark.sql.files.{key}", split)
+    try:
+        feed = CsvInputs(spark, "", csv_dir=str(tmp_path), multiline=not split).raw("fx_feed")
+        got = sorted(feed.collect(), key=lambda r: r.line_no)
+        assert feed.rdd.getNumPartitions() > 1
+    finally:
+        for key in ("maxPartitionBytes", "openCostInBytes"):
+            spark.conf.unset(f"spark.sql.files.{key}")
+    assert len({r.line_no for r in got}) == len(want)
+    assert [(r.currency, r.rate_to_usd) for r in got] == want
