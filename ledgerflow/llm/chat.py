@@ -1,9 +1,10 @@
 """Chat records of many layouts, formatted as marked turns with a loss mask.
 
 Data sets name and nest their fields in different ways.  A record's layout is known
-by a fingerprint: a hash of its nested field paths, whatever the values.  Each
-fingerprint selects a declarative mapping that says where the turns are, so a new
-layout is a new entry in a table.
+by the hashes of its nested field paths, whatever the values.  They select a
+declarative mapping that says where the turns are: the one with most fields of those
+that the record has, whatever further fields it has.  A new layout is a new entry in
+a table.
 
 All of it is Spark SQL expressions over VARIANT records.
 """
@@ -22,8 +23,8 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 class Layout:
     """Where a record keeps its turns.
 
-    ``fields`` are the record's nested field paths, with [] after an array.  Turns
-    are either the elements of ``turns``, with their role and text fields, or one
+    ``fields`` are the nested field paths it is known by, such as ``data.messages[].role``,
+    with [] after an array.  Turns are either the elements of ``turns``, with their role and text fields, or one
     turn for each (role, fields) of ``parts``, whose texts are joined by a blank line.
     """
 
@@ -40,6 +41,7 @@ LAYOUTS = [
     Layout("messages", ("messages[].content", "messages[].role"), turns="messages"),
     Layout("from_value", ("conversations[].from", "conversations[].value"), turns="conversations",
            role="from", text="value", roles={"human": "user", "gpt": "assistant"}),
+    Layout("nested_messages", ("data.messages[].content", "data.messages[].role"), turns="data.messages"),
     Layout("prompt_response", ("prompt", "response"),
            parts=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout("prompt_completion", ("completion", "prompt"),
@@ -51,20 +53,26 @@ LAYOUTS = [
 ]
 
 
-def _shape(paths: tuple[str, ...]) -> str:
-    """The field paths as Spark describes a record with them, without value types."""
-    top: dict[str, list[str]] = {}
-    for path in sorted(paths):
-        name, _, below = path.partition("[].")
-        top.setdefault(name, []).extend([below] if below else [])
-    return "OBJECT<" + ", ".join(
-        f"{name}: ARRAY<{_shape(tuple(below))}>" if below else name for name, below in top.items()) + ">"
+#: Levels of further nesting that may lie inside a field.
+DEPTH = 6
 
 
-def layout_fingerprint(record: Column) -> Column:
-    """A hash of the nested field paths of a VARIANT record."""
-    shape = F.schema_of_variant(record)
-    return F.xxhash64(F.regexp_replace(shape, r": (?!ARRAY<|OBJECT<)[A-Z_]+(\([0-9, ]*\))?", ""))
+def _path_hashes(record: Column, container: str) -> Column:
+    """Hashes of the field paths right inside a container: the record (''), an object or an array's elements."""
+    own = F.try_variant_get(record, f"$.{container.removesuffix('[]')}", "variant") if container else record
+    head, schema = "ARRAY<OBJECT<" if container.endswith("[]") else "OBJECT<", F.schema_of_variant(own)
+    fields = F.when(F.startswith(schema, F.lit(head)), F.substr(schema, F.lit(len(head) + 1)))
+    for _ in range(DEPTH):
+        fields = F.regexp_replace(fields, "<[^<>]*>", "")
+    prefix = F.lit(f"{container}." if container else "")
+    return F.coalesce(F.transform(F.split(fields, ", "), lambda f: F.xxhash64(F.concat(
+        prefix, F.substring_index(f, ":", 1)))), F.array().cast("array<long>"))
+
+
+def layout_fingerprint(record: Column, layouts: list[Layout]) -> Column:
+    """Hashes of the field paths of a VARIANT record, as far as the layouts look."""
+    containers = sorted({path.rpartition(".")[0] for layout in layouts for path in layout.fields})
+    return F.concat(*[_path_hashes(record, c) for c in containers])
 
 
 def _turns(record: Column, layout: Layout) -> Column:
@@ -87,11 +95,11 @@ def _turns(record: Column, layout: Layout) -> Column:
 
 
 def canonical_turns(record: Column, layouts: list[Layout] = LAYOUTS) -> Column:
-    """The record's (role, text) turns, or null if no mapping knows its fingerprint."""
-    found = layout_fingerprint(record)
-    turns = F.lit(None)
-    for layout in layouts:
-        turns = F.when(found == F.xxhash64(F.lit(_shape(layout.fields))), _turns(record, layout)).otherwise(turns)
+    """The record's (role, text) turns, or null if no mapping knows its fields."""
+    found, turns = layout_fingerprint(record, layouts), F.lit(None)
+    for layout in sorted(layouts, key=lambda x: len(x.fields)):
+        known = F.size(F.array_except(F.array(*[F.xxhash64(F.lit(f)) for f in layout.fields]), found)) == 0
+        turns = F.when(known, _turns(record, layout)).otherwise(turns)
     return turns
 
 

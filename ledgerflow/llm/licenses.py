@@ -31,6 +31,15 @@ _SALTS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Notices by SPDX identifier, or by their words if there is none: one-line statements and the opening of full texts.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
+    *((name, f"{words} the {title}") for words in ("licensed under", "under the terms of", "distributed under")
+      for name, title in [
+          ("MIT", "MIT License"), ("Apache-2.0", "Apache License"), ("BSD", "BSD License"), ("ISC", "ISC License"),
+          ("GPL", "GNU General Public License"), ("MPL-2.0", "Mozilla Public License")]),
+    *((name, f"SPDX-License-Identifier: {name}") for name in [
+        "MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "CC0-1.0",
+        "CC-BY-4.0", "CC-BY-SA-4.0", "BSD-2-Clause", "BSD-3-Clause"]),
+    ("BSD", "governed by a BSD-style license"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction"),

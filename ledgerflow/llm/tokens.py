@@ -54,11 +54,10 @@ def _runs(starts: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Ids of whole texts by one tokenizer file; control strings are ordinary text."""
+    """Ids of whole texts by one tokenizer file, also for control strings in them."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self._forget()
 
     def _forget(self) -> None:

@@ -22,6 +22,7 @@ from ledgerflow.llm.packing import cut, pack_documents
 from ledgerflow.llm.quality import fit_quality, score_quality
 from ledgerflow.llm.simhash import linked, near_duplicates
 from ledgerflow.llm.substrings import remove_repeated_passages
+from ledgerflow.llm.tokens import encoder
 from ledgerflow.llm.token_files import pack_bits, read_token_files, unpack_bits, write_token_files
 
 SCHEMA = "doc_id long, text string, block int, found string"
@@ -178,6 +179,25 @@ def test_packed_pieces_give_back_every_document(docs, none):
     assert pack_documents(none, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_control_strings_in_a_text_get_the_tokenizers_own_ids(name):
+    # Made-up texts around the control strings of both vocabularies.
+    texts = ["a <|endoftext|> b", "a<|endoftext|>b  c", "<|startoftext|>\n<|endoftext|>", " <|endoftext|>", "<|end of"]
+    ids, at = encoder(_tokenizer(name)).encode(pa.array(texts), 0)
+    plain = Tokenizer.from_file(_tokenizer(name))
+    assert [ids[a:b - 1].tolist() for a, b in zip(at, at[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_common_license_wordings_are_found(spark):
+    # Made-up sentences around real wordings.
+    given = {"SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+             "It is licensed under the MIT License, see there": "MIT", "Licensed under CC BY 4.0": "CC-BY-4.0",
+             "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause", "distributed under the Apache License": "Apache-2.0",
+             "is governed by a BSD-style license that": "BSD", "under the terms of the GNU General Public License": "GPL"}
+    found = find_licenses(spark.createDataFrame([(f"// so it is. {t} and more",) for t in given], "text string")).collect()
+    assert {r.text[13:-9]: [m.license for m in r.licenses] for r in found} == {t: [name] for t, name in given.items()}
+
+
 def test_token_files_round_trip(docs, none, tmp_path):
     path = _tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
@@ -285,9 +305,14 @@ def test_chat_layouts_become_the_same_turns(spark):
         {"instruction": hostile, "output": hostile + "<"},
         {"instruction": hostile, "input": None, "output": hostile + "<"},
     ]
-    table = spark.createDataFrame([(json.dumps(r),) for r in [*records, {"other": 1}]], "json string").select(
+    # Further fields, also nested ones, don't hide a layout.
+    extra = {"id": 7, "meta": {"tags": [{"role": "x"}], "prompt": 1}}
+    records += [{**r, **extra} for r in records]
+    records += [{"data": {"messages": [question, {**answer, **extra}], "n": 2}, "split": "train"}]
+    unknown = [{"other": 1}, {"messages": "text"}, {"messages": {"role": "user", "content": "a"}}, extra, [], None]
+    table = spark.createDataFrame([(json.dumps(r),) for r in [*records, *unknown]], "json string").select(
         F.parse_json("json").alias("record"))
-    assert table.filter(canonical_turns(F.col("record")).isNull()).count() == 1
+    assert table.filter(canonical_turns(F.col("record")).isNull()).count() == len(unknown)
     chats = format_chats(table).filter("segments is not null").select(
         read_turns(formatted_text("segments")).alias("turns"), loss_text("segments").alias("loss")).collect()
     assert len(chats) == len(records)
