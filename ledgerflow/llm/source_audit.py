@@ -19,6 +19,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,12 +58,13 @@ def _chunks(docs: pa.Table, spans: int) -> pa.Table:
     chunks = _strings(words, first)
     parts = [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
     return pa.table({"span": span[[a for a, _ in parts]], "block": pa.repeat(docs["block"][0], len(parts)),
-                     "chunks": pa.array(["\n".join(chunks[a:b].to_pylist()) for a, b in parts], pa.string())})
+                     "chunks": pa.array([zstandard.compress("\n".join(chunks[a:b].to_pylist()).encode())
+                                         for a, b in parts], pa.binary())})
 
 
 def _split(asked: pa.Table) -> pa.Table:
     """(span, block, terms): the terms of each chunk on a line, in the order of the chunks."""
-    words = _words(asked["chunks"])
+    words = _words(pa.chunked_array([[zstandard.decompress(x).decode() for x in asked["chunks"].to_pylist()]]))
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     distinct = []
     for chunk in _strings(words, first).to_pylist():
@@ -121,7 +123,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
     blocks = Blocks(parts, F.length("text"), BLOCK_CHARS)
     spans = blocks.number
     asked = blocks.rows.groupBy("block").applyInArrow(
-        lambda table: _chunks(table, spans), "span int, block long, chunks string")
+        lambda table: _chunks(table, spans), "span int, block long, chunks binary")
     back = asked.groupBy("span").applyInArrow(_split, "span int, block long, terms string")
     counted = blocks.rows.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(
         _term_counts, "lang string, source string, term string, documents long, occurrences long")
