@@ -7,17 +7,20 @@ documents that are dealt once into blocks of bounded size:
 1. Every window names one short phrase inside it, chosen by content alone, so
    equal windows name equal phrases.  Phrases that only one document has are
    dropped; what recurs is reported back to the blocks that hold it.
-2. Each block compiles its recurring phrases into an Aho-Corasick automaton and
-   streams its documents through it to locate every occurrence.  The windows
-   around them are confirmed over the corpus, with the smallest document of each.
-3. Each block removes the words under windows that an earlier document has.
+2. The windows around recurring phrases are confirmed over the corpus.  A block
+   learns one place of each confirmed passage and the first document that has it.
+3. Each block compiles its passages into Aho-Corasick automata of bounded size and
+   streams its documents through them.  Where an automaton finds a passage that an
+   earlier document has, its words go.
 
-A phrase or window counts once per block, however many documents share it, so a
+A phrase or passage counts once per block, however many documents share it, so a
 passage in a third of all documents costs one row per block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -28,9 +31,13 @@ from pyspark.sql import types as T
 
 from ledgerflow.llm.words import Words
 
-PHRASE = 3
+PHRASE = 6
 #: Characters of text in a block of documents.
 BLOCK_CHARS = 4 << 20
+#: Passages in one automaton, and characters that may stand for words in it.
+SHARD, LETTERS = 1 << 16, 1 << 20
+#: Characters from here on are free of surrogates.
+_FIRST_LETTER = 0xE000
 _NONE = np.uint64(2**64 - 1)
 _LAST = np.iinfo(np.int64).max
 
@@ -38,12 +45,13 @@ _LAST = np.iinfo(np.int64).max
 def _choices(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first word of each window, first word of the phrase it names, phrase hash by word)."""
     begin, _ = words.runs(window)
-    at, hashes = words.grams(PHRASE)
+    size = min(PHRASE, window)
+    at, hashes = words.grams(size)
     by_word = np.full(len(words.starts) + window, _NONE)
     by_word[at] = hashes
     chosen = np.zeros(0, np.int64)
     if len(begin):
-        inside = sliding_window_view(by_word, window - PHRASE + 1)
+        inside = sliding_window_view(by_word, window - size + 1)
         chosen = begin + np.concatenate([inside[begin[i:i + (1 << 18)]].argmin(axis=1)
                                          for i in range(0, len(begin), 1 << 18)])
     return begin, chosen, by_word
@@ -55,13 +63,18 @@ def _ids(table: pa.Table, words: Words, at: np.ndarray) -> np.ndarray:
     return ids[words.text_of(at)]
 
 
-def _reach(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct key, its smallest id, its largest id)."""
+def _reach(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct key, its smallest id, its largest id, one place where it stands)."""
     order = np.lexsort([ids, keys])
     keys, ids = keys[order], ids[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     ends = np.append(starts[1:], len(keys))[:len(starts)] - 1
-    return keys[starts], ids[starts], ids[ends]
+    return keys[starts], ids[starts], ids[ends], order[starts]
+
+
+def _in_order(docs: pa.Table) -> pa.Table:
+    """A block's documents in an order that every turn sees alike, so that places keep their meaning."""
+    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _texts(table: pa.Table) -> Words:
@@ -73,46 +86,48 @@ def _named_phrases(docs: pa.Table, window: int) -> pa.Table:
     words = _texts(docs)
     _, chosen, by_word = _choices(words, window)
     chosen = np.unique(chosen)
-    keys, low, high = _reach(by_word[chosen], _ids(docs, words, chosen))
+    keys, low, high, _ = _reach(by_word[chosen], _ids(docs, words, chosen))
     block = np.full(len(keys), docs["block"][0].as_py())
     return pa.table({"phrase": keys.view(np.int64),
                      "holder": np.where(low < high, ~block, block).astype(np.int32)})
 
 
-def _occurrences(words: Words, phrases: np.ndarray, by_word: np.ndarray) -> np.ndarray:
-    """For each word, whether one of the recurring phrases starts there."""
-    data, starts, ends = words.spaced()
-    text = data.tobytes().decode("latin-1")
-    automaton = ahocorasick.Automaton()
-    known = np.flatnonzero(np.isin(by_word[:len(starts)], phrases))
-    _, first = np.unique(by_word[known], return_index=True)
-    for i in known[first]:
-        phrase = text[starts[i]:ends[i + PHRASE - 1]]
-        automaton.add_word(phrase, len(phrase))
-    found = np.zeros(len(starts), bool)
-    if len(automaton):
-        automaton.make_automaton()
-        hits = np.array(list(automaton.iter(text)), np.int64).reshape(-1, 2)
-        begins, stops = hits[:, 0] + 1 - hits[:, 1], hits[:, 0] + 1
-        word = np.minimum(np.searchsorted(starts, begins), len(starts) - 1)
-        last = np.minimum(word + PHRASE - 1, len(starts) - 1)
-        found[word[(starts[word] == begins) & (ends[last] == stops)]] = True
-    return found
-
-
-def _located_windows(docs: pa.Table, phrases: pa.Table, window: int) -> pa.Table:
-    """(block, passage, low, high): windows around recurring phrases, once per block."""
+def _windows(docs: pa.Table, phrases: pa.Table, window: int) -> pa.Table:
+    """(block, passage, low, high, place): windows around recurring phrases, once per block."""
     if not docs.num_rows or not phrases.num_rows:
         return pa.table({"block": np.zeros(0, np.int32), **dict.fromkeys(
-            ("passage", "low", "high"), np.zeros(0, np.int64))})
+            ("passage", "low", "high", "place"), np.zeros(0, np.int64))})
+    docs = _in_order(docs)
     words = _texts(docs)
     begin, chosen, by_word = _choices(words, window)
-    found = _occurrences(words, phrases["phrase"].to_numpy().view(np.uint64), by_word)
     _, hashes = words.grams(window)
-    near = found[chosen]
-    keys, low, high = _reach(hashes[near], _ids(docs, words, begin[near]))
+    near = np.isin(by_word[chosen], phrases["phrase"].to_numpy().view(np.uint64))
+    begin = begin[near]
+    keys, low, high, example = _reach(hashes[near], _ids(docs, words, begin))
     return pa.table({"block": np.full(len(keys), docs["block"][0].as_py(), np.int32),
-                     "passage": keys.view(np.int64), "low": low, "high": high})
+                     "passage": keys.view(np.int64), "low": low, "high": high, "place": begin[example]})
+
+
+def _occurrences(words: Words, places: np.ndarray, window: int, shard: int = SHARD,
+                 letters: int = LETTERS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(first word, number of the passage) of all occurrences of the passages that start at ``places``.
+
+    To the automata a word is one character, or two where there are more words than ``letters``.
+    """
+    distinct, number = np.unique(words.hashes, return_inverse=True)
+    width = 1 if len(distinct) <= letters else 2
+    spelt = number if width == 1 else np.stack(np.divmod(number, letters), axis=1).ravel()
+    text = (spelt + _FIRST_LETTER).astype("<u4").tobytes().decode("utf-32-le")
+    for start in range(0, len(places), shard):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i, place in enumerate(places[start:start + shard].tolist(), start):
+            automaton.add_word(text[place * width:(place + window) * width], i)
+        automaton.make_automaton()
+        edges = (words.first * width).tolist()
+        for a, b in zip(edges, edges[1:]):
+            hits = np.fromiter(automaton.iter(text, a, b), np.dtype((np.int64, 2)))
+            hits = hits[(hits[:, 0] + 1) % width == 0]
+            yield (hits[:, 0] + 1) // width - window, hits[:, 1]
 
 
 def _kept(words: Words, keep: np.ndarray) -> pa.Array:
@@ -146,17 +161,15 @@ def _kept(words: Words, keep: np.ndarray) -> pa.Array:
 
 
 def _without_repeats(docs: pa.Table, passages: pa.Table, window: int, into: str) -> pa.Table:
+    docs = _in_order(docs)
     words = _texts(docs)
     covered = np.zeros(len(words.starts) + 1, np.int64)
     if passages.num_rows:
-        begin, hashes = words.grams(window)
-        keys = passages["passage"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, first = keys[order], passages["first"].to_numpy()[order]
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        begin = begin[(keys[at] == hashes) & (first[at] < _ids(docs, words, begin))]
-        covered[begin] += 1
-        np.subtract.at(covered, begin + window, 1)
+        first = passages["first"].to_numpy()
+        for begin, passage in _occurrences(words, passages["place"].to_numpy(), window):
+            begin = begin[first[passage] < _ids(docs, words, begin)]
+            covered[begin] += 1
+            covered[begin + window] -= 1
     keep = np.cumsum(covered)[:-1] == 0
     gone = np.concatenate([[0], np.cumsum(~keep)])[words.first]
     counts = pa.StructArray.from_arrays([pa.array(words.counts), pa.array(np.diff(gone))],
@@ -191,11 +204,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, into: str = "rem
     recurring = (named.withColumn("holders", F.count(F.lit(1)).over(together))
                  .filter("holders > 1 or holder < 0")
                  .select(holder.alias("block"), "phrase"))
-    located = dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(
-        lambda left, right: _located_windows(left, right, window),
-        "block int, passage long, low long, high long")
-    confirmed = (located.withColumn("first", F.min("low").over(Window.partitionBy("passage")))
-                 .filter("first < high").select("block", "passage", "first"))
+    around = dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(
+        lambda left, right: _windows(left, right, window),
+        "block int, passage long, low long, high long, place long")
+    confirmed = (around.withColumn("first", F.min("low").over(Window.partitionBy("passage")))
+                 .filter("first < high").select("block", "place", "first"))
     kept = T.StructType([*docs.schema.fields, T.StructField(into, T.StructType([
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))])
     return dealt.groupBy("block").cogroup(confirmed.groupBy("block")).applyInArrow(

@@ -24,6 +24,7 @@ from ledgerflow.llm.simhash import linked, near_duplicates
 from ledgerflow.llm.substrings import remove_repeated_passages
 from ledgerflow.llm.tokens import encoder
 from ledgerflow.llm.token_files import pack_bits, read_token_files, unpack_bits, write_token_files
+from ledgerflow.llm.words import Words
 
 SCHEMA = "doc_id long, text string, block int, found string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +87,22 @@ def test_repeated_passages_equal_a_plain_search(docs, none, monkeypatch):
     assert remove_repeated_passages(none).count() == 0
 
 
+@pytest.mark.parametrize("letters", [1 << 20, 3])
+def test_automata_find_every_place_of_a_passage(letters):
+    words = Words(pa.array(["a b c a b c d", None, "b c", "x a b c", "c a b"]))
+    found = sorted((int(b), int(p)) for begin, passage in substrings._occurrences(
+        words, np.array([0, 4, 9]), 3, shard=2, letters=letters) for b, p in zip(begin, passage))
+    assert found == [(0, 0), (3, 0), (4, 1), (9, 2), (10, 0)]
+
+
+def test_only_what_automata_find_is_removed(monkeypatch):
+    docs = pa.table({"doc_id": [1, 2], "text": ["a b c d", "x a b c"], "block": pa.array([0, 0], pa.int32())})
+    passages = pa.table({"place": [0], "first": [1]})
+    assert substrings._without_repeats(docs, passages, 3, "found")["text"].to_pylist() == ["a b c d", "x"]
+    monkeypatch.setattr(substrings, "_occurrences", lambda *_: iter(()))
+    assert substrings._without_repeats(docs, passages, 3, "found")["text"].to_pylist() == ["a b c d", "x a b c"]
+
+
 def _simhash(text):
     words = WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
