@@ -34,10 +34,8 @@ from ledgerflow.llm.words import Words
 PHRASE = 6
 #: Characters of text in a block of documents.
 BLOCK_CHARS = 4 << 20
-#: Passages in one automaton, and characters that may stand for words in it.
-SHARD, LETTERS = 1 << 16, 1 << 20
-#: Characters from here on are free of surrogates.
-_FIRST_LETTER = 0xE000
+#: Passages in one automaton, and the letters that spell its words.
+SHARD, LETTERS = 1 << 16, 256
 _NONE = np.uint64(2**64 - 1)
 _LAST = np.iinfo(np.int64).max
 
@@ -112,22 +110,25 @@ def _occurrences(words: Words, places: np.ndarray, window: int, shard: int = SHA
                  letters: int = LETTERS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(first word, number of the passage) of all occurrences of the passages that start at ``places``.
 
-    To the automata a word is one character, or two where there are more words than ``letters``.
+    Automata search the branches of a state one by one, so words are numbers of equal
+    length in an alphabet of at most 256 letters.
     """
     distinct, number = np.unique(words.hashes, return_inverse=True)
-    width = 1 if len(distinct) <= letters else 2
-    spelt = number if width == 1 else np.stack(np.divmod(number, letters), axis=1).ravel()
-    text = (spelt + _FIRST_LETTER).astype("<u4").tobytes().decode("utf-32-le")
+    width = 1
+    while letters**width < len(distinct):
+        width += 1
+    digits = [number // letters**i % letters for i in reversed(range(width))]
+    text = np.stack(digits, axis=1).astype(np.uint8).tobytes().decode("latin-1")
     for start in range(0, len(places), shard):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, place in enumerate(places[start:start + shard].tolist(), start):
             automaton.add_word(text[place * width:(place + window) * width], i)
         automaton.make_automaton()
-        edges = (words.first * width).tolist()
+        edges = words.first.tolist()
         for a, b in zip(edges, edges[1:]):
-            hits = np.fromiter(automaton.iter(text, a, b), np.dtype((np.int64, 2)))
+            hits = np.fromiter(automaton.iter(text[a * width:b * width]), np.dtype((np.int64, 2)))
             hits = hits[(hits[:, 0] + 1) % width == 0]
-            yield (hits[:, 0] + 1) // width - window, hits[:, 1]
+            yield a + (hits[:, 0] + 1) // width - window, hits[:, 1]
 
 
 def _kept(words: Words, keep: np.ndarray) -> pa.Array:

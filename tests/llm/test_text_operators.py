@@ -87,7 +87,7 @@ def test_repeated_passages_equal_a_plain_search(docs, none, monkeypatch):
     assert remove_repeated_passages(none).count() == 0
 
 
-@pytest.mark.parametrize("letters", [1 << 20, 3])
+@pytest.mark.parametrize("letters", [256, 3])
 def test_automata_find_every_place_of_a_passage(letters):
     words = Words(pa.array(["a b c a b c d", None, "b c", "x a b c", "c a b"]))
     found = sorted((int(b), int(p)) for begin, passage in substrings._occurrences(
