@@ -111,11 +111,17 @@ def _occurrences(words: Words, places: np.ndarray, window: int, shard: int = SHA
     """(first word, number of the passage) of all occurrences of the passages that start at ``places``.
 
     Automata search the branches of a state one by one, so words are numbers of equal
-    length in an alphabet of at most 256 letters.
+    length in an alphabet of at most 256 letters.  Words of no passage share one number.
     """
-    distinct, number = np.unique(words.hashes, return_inverse=True)
+    inside = np.zeros(len(words.starts) + 1, np.int64)
+    np.add.at(inside, places, 1)
+    np.subtract.at(inside, places + window, 1)
+    hashes = words.hashes
+    known = np.unique(hashes[np.cumsum(inside)[:-1] > 0])
+    number = np.searchsorted(known, hashes)
+    number[np.append(known, _NONE)[number] != hashes] = len(known)
     width = 1
-    while letters**width < len(distinct):
+    while letters**width <= len(known):
         width += 1
     digits = [number // letters**i % letters for i in reversed(range(width))]
     text = np.stack(digits, axis=1).astype(np.uint8).tobytes().decode("latin-1")
