@@ -10,7 +10,7 @@ from compare import normalise
 from ledgerflow.sources.store import work_root
 from ledgerflow.streaming import jobs as sj
 
-FEEDS = {"stream_fact_upsert": "txn_feed", "stream_hourly_arrivals": "txn_feed"}
+FEEDS = {"stream_fact_upsert": "txn_feed", "stream_hourly_arrivals": "txn_feed", "stream_large_txn_alerts": "txn_feed"}
 
 
 def _commits(spark):
