@@ -40,6 +40,13 @@ def test_a_micro_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert {r.n for r in table.read(before=1).filter("id = '7'").collect()} == {7}
 
 
+def test_a_null_key_is_one_key_in_every_micro_batch(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path / "t"), _rows(spark).schema, "id", 2)
+    for n in range(2):
+        table.upsert(n, _rows(spark, (None, n), ("a", n)))
+    assert sorted((r.id or "", r.n) for r in table.read().collect()) == [("", 1), ("a", 1)]
+
+
 def test_compaction_leaves_few_files_and_can_be_replayed(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path / "log"), _rows(spark).schema, ["id"])
     for batch in range(4):
