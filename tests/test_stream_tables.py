@@ -64,6 +64,14 @@ def test_compaction_leaves_few_files_and_can_be_replayed(spark, tmp_path):
     assert {tuple(r) for r in log.read().collect()} == before
 
 
+def test_a_table_divided_by_date_has_few_files_for_each(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 8).selectExpr("cast(id as string) id", "id % 20 n")
+    log = ChangeLog(spark, str(tmp_path / "log"), rows.schema, ["id"], "n")
+    log.upsert(0, rows)
+    assert log.read().count() == 800
+    assert len(_files(tmp_path)) <= 80  # each of 8 tasks holds all 20 values
+
+
 def test_a_micro_batch_reads_only_the_dates_it_touches(spark, tmp_path):
     fact = sj.fact_table(spark, str(tmp_path), by_date=True)
     schema = TABLES["warehouse.fact_transactions"]
