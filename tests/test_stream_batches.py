@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from compare import normalise
+from compare import diff, normalise
 from ledgerflow.sources.store import work_root
 from ledgerflow.streaming import jobs as sj
 
@@ -42,3 +42,26 @@ def test_state_is_kept_on_disk(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     assert state_session(spark).conf.get(key).endswith("RocksDBStateStoreProvider")
     assert spark.conf.get(key, None) is None
+
+
+def _stream_folder(rows, folder, parts):
+    """Land ``rows`` in files whose later ones hold earlier lines."""
+    folder.mkdir()
+    size = -(-rows.num_rows // parts)
+    for k in range(parts):
+        pq.write_table(rows.slice((parts - 1 - k) * size, size), folder / f"part-{k}.parquet")
+        os.utime(folder / f"part-{k}.parquet", (k + 1, k + 1))
+    return str(folder), "*.parquet"
+
+
+def test_hourly_arrivals_need_no_state_of_earlier_batches(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = pq.read_table(os.path.join(data_dir, "txn_feed.parquet")).sort_by("line_no")
+    counts = sj.BatchLog(spark, str(tmp_path / "counts"), sj.HOURLY_COUNTS_SCHEMA)
+    firsts = sj.BatchLog(spark, str(tmp_path / "firsts"), sj.FIRST_ARRIVAL_SCHEMA)
+    sj.hourly_stream(spark, _stream_folder(rows, tmp_path / "landing", 3), counts, firsts,
+                     str(tmp_path / "checkpoint"), max_files=1)
+    assert len(os.listdir(tmp_path / "checkpoint" / "commits")) // 2 == 3  # with their checksums
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    problems = diff(sj.hourly_arrivals(counts, firsts), data_dir, sj.STREAM_HOURLY_ARRIVALS_SQL)
+    assert not problems, problems
