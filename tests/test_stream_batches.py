@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import diff, normalise
-from ledgerflow.sources.store import work_root
+from ledgerflow.sources.store import Warehouse, work_root
 from ledgerflow.streaming import jobs as sj
 
 FEEDS = {"stream_fact_upsert": "txn_feed", "stream_hourly_arrivals": "txn_feed", "stream_large_txn_alerts": "txn_feed"}
@@ -65,3 +65,14 @@ def test_hourly_arrivals_need_no_state_of_earlier_batches(spark, data_root, tmp_
     assert not (tmp_path / "checkpoint" / "state").exists()
     problems = diff(sj.hourly_arrivals(counts, firsts), data_dir, sj.STREAM_HOURLY_ARRIVALS_SQL)
     assert not problems, problems
+
+
+def test_failure_rates_add_up_over_batches_without_state(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = pq.read_table(os.path.join(data_dir, "txn_feed.parquet")).sort_by("line_no")
+    counts, wh = sj.BatchLog(spark, str(tmp_path / "counts"), sj.FAILURE_COUNTS_SCHEMA), Warehouse(spark, str(tmp_path / "w"))
+    sj.failure_stream(spark, _stream_folder(rows, tmp_path / "landing", 3), counts, wh,
+                      str(tmp_path / "checkpoint"), max_files=1)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    problems = diff(wh.read("monitor.failure_rate_by_day"), data_dir, sj.STREAM_FAILURE_RATE_WINDOWS_SQL)
+    assert not problems, problems
