@@ -3,10 +3,15 @@
 import glob
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, normalise
+from ledgerflow.operators.dimensions import load_customers
+from ledgerflow.plans.inputs import Inputs
 from ledgerflow.sources.store import Warehouse, work_root
 from ledgerflow.streaming import jobs as sj
 
@@ -76,3 +81,18 @@ def test_failure_rates_add_up_over_batches_without_state(spark, data_root, tmp_p
     assert not (tmp_path / "checkpoint" / "state").exists()
     problems = diff(wh.read("monitor.failure_rate_by_day"), data_dir, sj.STREAM_FAILURE_RATE_WINDOWS_SQL)
     assert not problems, problems
+
+
+def test_a_customer_record_that_arrives_after_later_lines_changes_nothing(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = pq.read_table(os.path.join(data_dir, "customer_feed.parquet")).sort_by("line_no")
+    again = rows.set_column(rows.schema.get_field_index("line_no"), "line_no", pc.add(rows["line_no"], rows.num_rows))
+    again = again.set_column(rows.schema.get_field_index("city"), "city", pa.array(["Moved"] * rows.num_rows))
+    customers, inputs = sj.customer_table(spark, str(tmp_path)), Inputs(spark, data_dir)
+    customers.upsert(-1, inputs.raw("customer_dim").withColumn("line_no", F.lit(None)))
+    source = _stream_folder(pa.concat_tables([rows, again]), tmp_path / "landing", 4)
+    sj.customer_stream(spark, source, customers, str(tmp_path / "checkpoint"), inputs.run_ts, max_files=1)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    batch = inputs.customer_batch()
+    want = load_customers(inputs.raw("customer_dim"), batch.withColumn("city", F.lit("Moved")), inputs.run_ts)
+    assert normalise(customers.read().select(want.columns).collect()) == normalise(want.collect())
