@@ -96,3 +96,11 @@ def test_a_customer_record_that_arrives_after_later_lines_changes_nothing(spark,
     batch = inputs.customer_batch()
     want = load_customers(inputs.raw("customer_dim"), batch.withColumn("city", F.lit("Moved")), inputs.run_ts)
     assert normalise(customers.read().select(want.columns).collect()) == normalise(want.collect())
+
+
+def test_staging_keeps_no_copy_of_a_micro_batch(spark, data_root, tmp_path, monkeypatch):
+    kept = []
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "persist", lambda rows, *_: kept.append(rows) or rows)
+    staged = sj.stream_stage_transactions(spark, os.path.join(data_root, "sf0.001"))
+    assert not kept and staged.agg(F.max("id")).first()[0] == staged.count() > 0
