@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import types as T
 
 from ledgerflow.operators import quality
-from ledgerflow.sources.csv import read_csv, read_csv_report, write_csv_report
-from ledgerflow.sources.feeds import MissingInputError, validate_files
+from ledgerflow.sources.csv import read_csv, read_csv_folder, read_csv_report, write_csv_report
+from ledgerflow.sources.feeds import MissingInputError, load_fx_rates, validate_files
 
 
 def test_csv_binds_by_name_and_keeps_text(spark, tmp_path):
@@ -66,3 +66,12 @@ def test_gates_stop_on_empty_tables(spark):
         quality.enforce(quality.validate_analytics(some, empty), "validate_analytics")
     ok = quality.enforce(quality.validate_row_counts(some, some), "validate_row_counts")
     assert [r.passed for r in ok.collect()] == [True, True]
+
+
+def test_a_folder_of_rates_is_small_enough_to_be_sent_to_the_records(spark, tmp_path):
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates" / "part-0").write_text("currency,rate_to_usd\nUSD,1\nEUR,1.1\n")
+    (tmp_path / "rates" / "part-1").write_text("currency,rate_to_usd\nEUR,1.2\n")
+    rates = load_fx_rates(read_csv_folder(spark, str(tmp_path / "rates"), ["currency", "rate_to_usd"]))
+    assert {tuple(r) for r in rates.collect()} == {("USD", 1.0), ("EUR", 1.2)}
+    assert int(rates._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1 << 20
