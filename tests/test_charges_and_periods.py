@@ -66,3 +66,17 @@ def test_customers_of_a_period_come_from_monthly_sketches(spark, data_root):
     one = spark.createDataFrame([(2024, 1, ""), (2024, 2, ""), (2024, 2, "a")], "txn_year int, txn_month int, customer_id string")
     months = sketches.monthly_customer_sketches(one.withColumn("status", F.lit("success")))
     assert {round(r.approx_customers) for r in sketches.distinct_customers_by_period(months).collect()} == {2}
+
+
+def test_only_charges_with_several_names_are_compared(spark, monkeypatch):
+    # Made-up purchases, one of them alone in its account.
+    def charge(i, account, name):
+        return (str(i), account, "EUR", 5, "2024-01-01", name, "debit", "success")
+    fact = spark.createDataFrame([charge(1, "a", "Blue Cafe"), charge(2, "a", "BLUE-CAFE"), charge(3, "b", "Blue Cafe")],
+                                 "txn_id string, account_id string, currency string, amount_usd int, txn_date string, "
+                                 "merchant_name string, txn_type string, status string").withColumns(
+        {"txn_date": F.to_date("txn_date"), "amount_usd": F.col("amount_usd").cast("decimal(15,2)")})
+    plain = insights.name_groups
+    refuse = F.raise_error(F.lit("compared alone")).cast("array<string>")
+    monkeypatch.setattr(insights, "name_groups", lambda name: F.when(F.col("account_id") == "b", refuse).otherwise(plain(name)))
+    assert [(r.txn_id, r.other_txn_id) for r in insights.double_charges_across_spellings(fact).collect()] == [("1", "2")]
