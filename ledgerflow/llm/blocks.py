@@ -53,4 +53,7 @@ class Blocks:
 
     def send(self, rows: DataFrame, name: str) -> DataFrame:
         """Like ``append`` for rows that come from anywhere: they first move to their bucket."""
-        return self.append(rows.repartition(self.number, "block"), name)
+        table = self.append(rows.repartition(self.number, "block"), name)
+        # Spark deletes the files of finished shuffles only after a collection on the driver, and turns follow fast.
+        self.spark._jvm.System.gc()
+        return table

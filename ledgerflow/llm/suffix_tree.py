@@ -48,6 +48,25 @@ def _unplaned(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each key among them, like np.unique.
+
+    Plain numbers sort several times faster than their places do.  So the last bits of
+    each hash make room for its place, which rarely changes the order.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(keys)
+        ordered = keys[order]
+    first = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(first) - 1
+    return ordered[first], which
+
+
 class Block:
     """The tokens of a block of texts, and what is known of them over the corpus."""
 
@@ -68,7 +87,7 @@ class Block:
         """The answer for each key, or None if it has to be asked first."""
         if not len(keys):
             return np.zeros(0)
-        distinct, which = np.unique(keys, return_inverse=True)
+        distinct, which = _distinct(keys)
         if name in self.answers:
             return np.concatenate([_unplaned(x, "<f4") for x in self.answers[name]])[which].astype(float)
         self.asked[name] = distinct, [np.bincount(which, v, len(distinct)) for v in values]
@@ -121,7 +140,7 @@ def _totalled(asked: pa.Table, divergence: float) -> pa.Table:
     """Answers to all questions about one range of hashes."""
     asked = asked.sort_by("block")
     parts = [np.cumsum(_unplaned(k, "<u8"), dtype=np.uint64) for k in asked["keys"].to_pylist()]
-    keys, which = np.unique(np.concatenate(parts), return_inverse=True)
+    keys, which = _distinct(np.concatenate(parts))
     sums = [np.bincount(which, np.concatenate([_unplaned(x, "<f4") for x in s]), len(keys))
             for s in zip(*asked["sums"].to_pylist())]
     totals, name = sums[0], asked["name"][0].as_py()

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +93,12 @@ def test_nothing_to_learn_from(spark, texts):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {tuple(r.likelihood) for r in score_texts(docs, F.lit(False)).collect()} == {(3, 0, 0, 0, 0), (1, 0, 0, 0, 0)}
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("most", [3, 40, 2**64 - 1])
+def test_distinct_hashes_are_those_of_numpy(most):
+    # Small numbers differ only in the bits that make room for places.
+    keys = np.random.default_rng(5).integers(0, most, 3000, np.uint64, endpoint=True)
+    for part in (keys, keys[:1], keys[:0]):
+        for got, wanted in zip(suffix_tree._distinct(part), np.unique(part, return_inverse=True)):
+            assert got.tolist() == wanted.tolist()
