@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from compare import diff, normalise
 from ledgerflow.operators.dimensions import load_customers
+from ledgerflow.operators.fact import enrich
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.sources.store import Warehouse, work_root
 from ledgerflow.streaming import jobs as sj
+from ledgerflow.streaming.deliveries import DeliveryLog
 
 FEEDS = {"stream_fact_upsert": "txn_feed", "stream_hourly_arrivals": "txn_feed", "stream_large_txn_alerts": "txn_feed"}
 
@@ -104,3 +106,37 @@ def test_staging_keeps_no_copy_of_a_micro_batch(spark, data_root, tmp_path, monk
     monkeypatch.setattr(frame, "persist", lambda rows, *_: kept.append(rows) or rows)
     staged = sj.stream_stage_transactions(spark, os.path.join(data_root, "sf0.001"))
     assert not kept and staged.agg(F.max("id")).first()[0] == staged.count() > 0
+
+
+def test_the_fact_is_kept_without_state_and_compaction_changes_nothing(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = pq.read_table(os.path.join(data_dir, "txn_feed.parquet")).sort_by("line_no")
+    log, inputs = DeliveryLog(spark, str(tmp_path / "log")), Inputs(spark, data_dir)
+    sj.delivery_stream(spark, _stream_folder(rows, tmp_path / "landing", 3), inputs.rates(), log,
+                       str(tmp_path / "checkpoint"), inputs.run_ts, max_files=1)
+    assert len(os.listdir(tmp_path / "checkpoint" / "commits")) // 2 == 3  # with their checksums
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    want = normalise(inputs.fact().collect())
+    for _ in range(2):
+        assert normalise(log.read().collect()) == want
+        log.compact()
+        log.remove_superseded()
+
+
+def test_only_a_delivery_that_counts_can_break_a_rule_of_the_fact(spark, data_root, tmp_path):
+    # Made-up deliveries of the feed's first two transactions.
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    first, other = inputs.feed().orderBy("line_no").limit(2).withColumns(
+        {"amount": F.lit("5"), "txn_date": F.lit("2024-05-01")}).collect()
+    log = DeliveryLog(spark, str(tmp_path / "log"))
+
+    def deliver(batch_id, row, line, channel):
+        feed = spark.createDataFrame([row], inputs.feed().schema).withColumns(
+            {"line_no": F.lit(line).cast("long"), "channel": F.lit(channel)})
+        log.append(batch_id, enrich(feed, inputs.rates()), inputs.run_ts)
+
+    deliver(0, first, 1, "web")
+    deliver(1, first, 2, "w" * 21)
+    with pytest.raises(Exception, match="channel longer than 20"):
+        deliver(2, other, 3, "w" * 21)
+    assert [(r.txn_id, r.channel, r.is_duplicate) for r in log.read().collect()] == [(first.txn_id, "web", True)]
