@@ -101,3 +101,11 @@ def test_names_follow_replacements_and_a_new_opening_finds_them(spark, tmp_path)
     again.remove_superseded()
     assert [os.path.basename(p) for p in again.leftovers()] == ["version-00000009-killed"]
     assert spark.table(table).count() == 2
+
+
+def test_stored_tables_are_written_small(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "w")).replace("monitor.numbers", spark.range(9))
+    ChangeLog(spark, str(tmp_path / "log"), _rows(spark).schema, ["id"]).upsert(0, _rows(spark, ("a", 1)))
+    files = list(_files(tmp_path))
+    assert len({os.path.relpath(p, tmp_path).split("/")[0] for p in files}) == 2
+    assert all(p.endswith(".zstd.parquet") for p in files)
