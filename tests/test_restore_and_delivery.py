@@ -71,3 +71,10 @@ def test_a_folder_of_files_counts_as_one_file(spark, tmp_path, split):
             spark.conf.unset(f"spark.sql.files.{key}")
     assert len({r.line_no for r in got}) == len(want)
     assert [(r.currency, r.rate_to_usd) for r in got] == want
+
+
+def test_no_value_is_formatted_only_to_be_counted(spark):
+    rows = spark.sql("select date'2024-05-01' + cast(id as int) d, cast(id as decimal(15,2)) m from range(3)")
+    profile = profile_table("x", rows)
+    assert [r.distinct_count for r in profile.collect()] == [3.0, 3.0]
+    assert "as string" not in profile._jdf.queryExecution().optimizedPlan().toString().lower()
